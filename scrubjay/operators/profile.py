@@ -143,16 +143,19 @@ def column_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None
 
 
 def approx_distinct_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None = None,
-                            rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL values per text column (HyperLogLog++, one pass).
+                            lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct non-NULL values per text column, in one pass.
 
-    With ``rsd=0.01`` the relative standard error is 1%, so estimates stay
-    well within 10% of the exact count.
+    Each task builds one HyperLogLog sketch per column (``2**lg_config_k``
+    buckets, a few kilobytes) and only the sketches are merged, whatever the
+    table size. With the default ``lg_config_k=12`` the relative standard
+    error is about 1.6%, so estimates stay well within 10% of the exact count.
     """
     columns = list(columns or [f.name for f in df.schema.fields
                                if f.dataType.simpleString() == "string"])
     aggs = [F.count(F.lit(1)).alias("n_rows")]
-    aggs += [F.approx_count_distinct(c, rsd).alias(f"_d{i}") for i, c in enumerate(columns)]
+    aggs += [F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).alias(f"_d{i}")
+             for i, c in enumerate(columns)]
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"),
                               F.col(f"_d{i}").cast("double").alias("n_distinct_est"))
                      for i, c in enumerate(columns)])

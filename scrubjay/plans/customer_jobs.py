@@ -14,6 +14,7 @@ from scrubjay.operators.enrich import impute_phone_prefix, longest_prefix_census
 from scrubjay.operators.integrity import check_foreign_key, check_primary_key
 from scrubjay.operators.rules import count_violations
 from scrubjay.plans import defaults as d
+from scrubjay.plans import sql_fragments as q
 from scrubjay.plans.customers import (
     audit_customer_findings,
     birth_date,
@@ -273,3 +274,171 @@ def unparsed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return failures(ex.orders(), "shop_orders", order_checks).unionByName(
         failures(ex.customers(), "shop_customers", customer_checks))
+
+
+# ------------------------------------------------- DuckDB reference queries
+# The same questions stated in DuckDB SQL over the raw ``shop_customers``,
+# ``shop_orders`` and ``dialling_codes`` views.
+
+UPPER_CASE_NAMES_SQL = "SELECT user_id, name FROM shop_customers WHERE name = upper(name)"
+
+EMAIL_TYPOS_SQL = """
+SELECT user_id, email FROM shop_customers
+WHERE contains(email, ' ') OR contains(email, 'mialor.') OR contains(email, 'postbx.')
+   OR contains(email, '.exmaple')
+"""
+
+EMAILS_WITHOUT_AT_SQL = "SELECT user_id, email FROM shop_customers WHERE NOT contains(email, '@')"
+
+MALFORMED_PHONES_SQL = """
+SELECT user_id, phone_number FROM shop_customers
+WHERE NOT regexp_full_match(phone_number, '[+]?[0-9]+')
+"""
+
+PHONES_WITH_LETTERS_SQL = """
+SELECT user_id, phone_number FROM shop_customers WHERE regexp_matches(phone_number, '[A-Za-z]')
+"""
+
+EXCESS_COMMAS_SQL = """
+SELECT user_id, address, CAST(length(address) - length(replace(address, ',', '')) AS INTEGER)
+       AS n_commas
+FROM shop_customers WHERE length(address) - length(replace(address, ',', '')) > 1
+"""
+
+SHORT_PHONES_SQL = "SELECT user_id, phone_number FROM shop_customers WHERE length(phone_number) < 8"
+
+REGISTERED_BEFORE_BIRTH_SQL = f"""
+SELECT * FROM (SELECT user_id, {q.iso_date('birth_date')} AS birth_date_clean,
+                      {q.date_by_shape('registration_date')} AS registration_date_clean
+               FROM shop_customers)
+WHERE registration_date_clean < birth_date_clean
+"""
+
+CLEAN_NAMES_SQL = f"""
+SELECT user_id, {q.title("regexp_replace(name, '[, ]+', ' ', 'g')")} AS name_clean
+FROM shop_customers
+"""
+
+EXTRACT_STREETS_SQL = f"""
+WITH x AS (SELECT user_id, replace(address, ',', ' ') AS a FROM shop_customers)
+SELECT user_id, replace({q.title(
+    "CASE WHEN regexp_matches(a, '[0-9]') THEN regexp_extract(a, '^((?s).*[0-9][A-Za-z]?)', 1) "
+    "ELSE a END")}, '  ', ' ') AS address_street_clean
+FROM x
+"""
+
+EXTRACT_CITIES_SQL = f"""
+SELECT user_id, {q.title(
+    "regexp_replace(replace(address, ',', ''), '^[^0-9]*[0-9]+[A-Za-z]?[ \\t\\n\\x0B\\f\\r]*', '')")}
+    AS address_city_clean
+FROM shop_customers
+"""
+
+REPAIRED_EMAILS_SQL = f"SELECT user_id, {q.email_clean('email')} AS email_clean FROM shop_customers"
+
+NORMALIZED_PHONES_SQL = f"""
+SELECT user_id, {q.phone_normalized('phone_number')} AS phone_normalized FROM shop_customers
+"""
+
+PARSED_REGISTRATION_DATES_SQL = f"""
+SELECT user_id, {q.date_by_shape('registration_date')} AS registration_date_clean
+FROM shop_customers
+"""
+
+BONUS_FLAGS_SQL = """
+SELECT user_id, CASE WHEN bonus_member IN ('N', 'FALSE') THEN 'No'
+                     WHEN bonus_member IN ('Y', 'True') THEN 'Yes'
+                     ELSE bonus_member END AS bonus_member_clean
+FROM shop_customers
+"""
+
+CUSTOMER_PRIMARY_KEY_SQL = """
+SELECT user_id, count(*) AS n, CASE WHEN user_id IS NULL THEN 'null' ELSE 'duplicate' END AS reason
+FROM shop_customers GROUP BY user_id HAVING count(*) > 1 OR user_id IS NULL
+"""
+
+ORDERS_WITHOUT_CUSTOMER_SQL = """
+SELECT order_id, user_id FROM shop_orders o
+WHERE user_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c.user_id = o.user_id)
+"""
+
+DUPLICATE_CUSTOMER_IDS_SQL = """
+SELECT user_id, count(*) AS n FROM shop_customers GROUP BY user_id HAVING count(*) > 1
+"""
+
+PHONE_FORMAT_CENSUS_SQL = """
+SELECT pattern, CAST(n AS BIGINT) AS n FROM (
+  SELECT count(*) FILTER (WHERE contains(phone_number, '-')) AS hyphen,
+         count(*) FILTER (WHERE regexp_matches(phone_number, '[()]')) AS bracket,
+         count(*) FILTER (WHERE contains(phone_number, '+')) AS plus,
+         count(*) FILTER (WHERE contains(phone_number, '.')) AS dot,
+         count(*) FILTER (WHERE regexp_matches(phone_number, '[A-Za-z]')) AS letter,
+         count(*) FILTER (WHERE contains(phone_number, ' ')) AS space,
+         count(*) FILTER (WHERE regexp_full_match(phone_number, '[0-9]+')) AS digits_only
+  FROM shop_customers) UNPIVOT (n FOR pattern IN (hyphen, bracket, plus, dot, letter, space,
+                                                  digits_only))
+"""
+
+REGISTRATION_DAY_MONTH_ORDER_SQL = """
+WITH s AS (
+  SELECT registration_date AS r,
+         CASE WHEN regexp_full_match(registration_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN 'slash'
+              WHEN regexp_full_match(registration_date, '[0-9]{2}[.][0-9]{2}[.][0-9]{4}') THEN 'dot'
+              WHEN regexp_full_match(registration_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'iso'
+         END AS shape
+  FROM shop_customers)
+SELECT shape, count(r) AS n,
+       count(r) FILTER (WHERE CAST(regexp_extract(r, '^([0-9]+)', 1) AS INTEGER) > 12)
+         AS n_first_gt_12
+FROM (SELECT * FROM s WHERE shape IS NOT NULL
+      UNION ALL SELECT NULL, x FROM (VALUES ('slash'), ('dot'), ('iso')) v(x))
+GROUP BY shape
+"""
+
+CUSTOMER_RULE_COUNTS_SQL = """
+SELECT rule, CAST(n AS BIGINT) AS n, CAST(total AS BIGINT) AS total FROM (
+  SELECT count(*) AS total,
+         count(*) FILTER (WHERE NOT contains(email, '@')) AS email_lacks_at,
+         count(*) FILTER (WHERE email = upper(email)) AS email_upper,
+         count(*) FILTER (WHERE length(phone_number) < 8) AS phone_too_short,
+         count(*) FILTER (WHERE contains(name, ',')) AS name_comma
+  FROM shop_customers)
+UNPIVOT (n FOR rule IN (email_lacks_at, email_upper, phone_too_short, name_comma))
+"""
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = """
+SELECT user_id, count(*) AS n_rows FROM shop_customers c
+WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.user_id = c.user_id)
+GROUP BY user_id
+"""
+
+EMAIL_PROVIDER_CENSUS_SQL = f"""
+WITH e AS (SELECT {q.email_clean('email')} AS e FROM shop_customers)
+SELECT CASE WHEN contains(e, '@') THEN split_part(e, '@', -1)
+            WHEN e IS NOT NULL THEN '' END AS provider,
+       count(*) AS n, bool_or(contains(e, '@')) AS has_at
+FROM e GROUP BY ALL
+"""
+
+CUSTOMER_RECORD_CONFLICTS_SQL = """
+WITH g AS (
+  SELECT user_id, count(*) AS n_rows,
+         count(DISTINCT (name, address, email, phone_number, birth_date, registration_date,
+                         bonus_member)) AS n_versions,
+         count(DISTINCT {'v': address}) AS address, count(DISTINCT {'v': birth_date}) AS birth_date,
+         count(DISTINCT {'v': bonus_member}) AS bonus_member, count(DISTINCT {'v': email}) AS email,
+         count(DISTINCT {'v': name}) AS name, count(DISTINCT {'v': phone_number}) AS phone_number,
+         count(DISTINCT {'v': registration_date}) AS registration_date
+  FROM shop_customers GROUP BY user_id HAVING count(*) > 1)
+SELECT user_id, n_rows, n_versions,
+       list_filter(['address', 'birth_date', 'bonus_member', 'email', 'name', 'phone_number',
+                    'registration_date'],
+                   lambda c: CASE c WHEN 'address' THEN address > 1
+                                    WHEN 'birth_date' THEN birth_date > 1
+                                    WHEN 'bonus_member' THEN bonus_member > 1
+                                    WHEN 'email' THEN email > 1 WHEN 'name' THEN name > 1
+                                    WHEN 'phone_number' THEN phone_number > 1
+                                    ELSE registration_date > 1 END) AS differing_columns
+FROM g
+"""

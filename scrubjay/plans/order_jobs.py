@@ -13,6 +13,7 @@ from scrubjay.operators import duplicates as dup
 from scrubjay.operators.enrich import lookup_join
 from scrubjay.operators.integrity import orphan_keys
 from scrubjay.plans import defaults as d
+from scrubjay.plans import sql_fragments as q
 from scrubjay.plans.exports import ShopExports, write_checked
 from scrubjay.plans.orders import (
     audit_order_findings,
@@ -245,3 +246,162 @@ def attach_dialling_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     codes = ex.dialling().select("country_code", "phone_code")
     return lookup_join(clean, codes, "country_code_clean", "country_code") \
         .select("order_id_clean", "user_id", "country_code_clean", "phone_code")
+
+
+# ------------------------------------------------- DuckDB reference queries
+# The same questions stated in DuckDB SQL over the raw ``shop_orders`` and
+# ``country_regions`` views; the tests compare them with the Spark jobs.
+
+SHIPPED_BEFORE_PURCHASE_SQL = f"""
+WITH {q.CLEAN_ORDERS_CTE}
+SELECT order_id_clean, user_id, purchase_ts_clean, ship_ts_clean, days_to_ship
+FROM clean_orders WHERE days_to_ship < 0
+"""
+
+CLEAN_ORDERS_SQL = f"WITH {q.CLEAN_ORDERS_CTE}\nSELECT * FROM clean_orders"
+
+MISSING_PURCHASE_DATES_SQL = f"""
+SELECT user_id, order_id, purchase_ts, loaded_at FROM shop_orders WHERE {q.blank('purchase_ts')}
+"""
+
+PARSED_PURCHASE_DATES_SQL = f"""
+SELECT order_id, purchase_ts, {q.purchase_date('purchase_ts')} AS purchase_ts_clean
+FROM shop_orders
+"""
+
+PARSED_SHIP_DATES_SQL = f"""
+SELECT order_id, ship_ts, {q.day_first('ship_ts')} AS ship_ts_clean FROM shop_orders
+"""
+
+PARSED_PRICES_SQL = f"""
+SELECT order_id, usd_price, {q.price('usd_price')} AS usd_price_clean FROM shop_orders
+"""
+
+DAYS_TO_SHIP_DISTRIBUTION_SQL = f"""
+SELECT CAST(date_diff('day', {q.purchase_date('purchase_ts')}, {q.day_first('ship_ts')})
+            AS INTEGER) AS days_to_ship, count(*) AS n
+FROM shop_orders GROUP BY ALL
+"""
+
+DEFECTS_BY_COUNTRY_SQL = f"""
+SELECT country_code, count(*) AS n_rows,
+       count(*) FILTER (WHERE {q.purchase_date('purchase_ts')} IS NULL) AS n_bad_purchase,
+       count(*) FILTER (WHERE {q.price('usd_price')} IS NULL) AS n_bad_price,
+       count(*) FILTER (WHERE {q.day_first('ship_ts')} < {q.purchase_date('purchase_ts')})
+         AS n_before_purchase,
+       count(*) FILTER (WHERE {q.blank('marketing_channel')}) AS n_blank_channel
+FROM shop_orders GROUP BY country_code
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT * FROM (
+  SELECT order_id, user_id, {q.purchase_date('purchase_ts')} AS purchase_date, loaded_at,
+         CAST(date_diff('day', {q.purchase_date('purchase_ts')}, CAST(loaded_at AS DATE))
+              AS INTEGER) AS days_late
+  FROM shop_orders) WHERE days_late > 7
+"""
+
+CUSTOMERS_MULTI_COUNTRY_SQL = f"""
+SELECT user_id, count(DISTINCT country_code) AS n_countries, count(*) AS n_orders,
+       list_sort(list_distinct(list(country_code))) AS countries
+FROM shop_orders WHERE NOT {q.blank('country_code')}
+GROUP BY user_id HAVING count(DISTINCT country_code) > 1
+"""
+
+ORDER_ID_CONFLICTS_SQL = f"""
+SELECT order_id, count(*) AS n_rows, count(DISTINCT user_id) AS n_users,
+       list_sort(list_distinct(list(user_id))) AS users
+FROM shop_orders WHERE NOT {q.blank('order_id')}
+GROUP BY order_id HAVING count(DISTINCT user_id) > 1
+"""
+
+ORPHAN_COUNTRY_CODES_SQL = """
+SELECT country_code, count(*) AS n FROM shop_orders
+WHERE country_code IS NOT NULL AND country_code NOT IN (
+  SELECT country_code FROM country_regions WHERE country_code IS NOT NULL)
+GROUP BY country_code
+"""
+
+MARKETING_CHANNEL_COUNTS_SQL = """
+SELECT marketing_channel AS value, count(*) AS n FROM shop_orders GROUP BY marketing_channel
+"""
+
+PURCHASE_PLATFORMS_SQL = "SELECT DISTINCT purchase_platform AS value FROM shop_orders"
+
+PRODUCT_PAIR_COUNTS_SQL = """
+SELECT product_name, product_id, count(*) AS n FROM shop_orders GROUP BY ALL
+"""
+
+PRODUCT_DEPENDENCY_VIOLATIONS_SQL = """
+SELECT product_name AS determinant, count(DISTINCT product_id) AS n_dependents,
+       list_sort(list_distinct(list(product_id))) AS dependents
+FROM shop_orders WHERE product_name IS NOT NULL AND product_id IS NOT NULL
+GROUP BY product_name HAVING count(DISTINCT product_id) > 1
+"""
+
+ROWS_WITH_DUPLICATE_ORDER_ID_SQL = """
+SELECT user_id, order_id, purchase_ts, product_id, loaded_at FROM shop_orders
+WHERE order_id IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL
+                   GROUP BY order_id HAVING count(*) > 1)
+"""
+
+SURPLUS_ORDER_DUPLICATES_COUNT_SQL = """
+SELECT sum(n - 1) AS surplus FROM (
+  SELECT count(*) AS n FROM shop_orders GROUP BY order_id, user_id, product_id, purchase_ts)
+"""
+
+AUDIT_ORDERS_SQL = f"""
+WITH o AS (
+  SELECT *, {q.purchase_date('purchase_ts')} AS p, {q.day_first('ship_ts')} AS s,
+         {q.decimal_from_comma('usd_price')} AS pr
+  FROM shop_orders
+), single AS (
+  SELECT count(*) AS n_rows,
+    count(*) FILTER (WHERE {q.blank('order_id')}) AS order_id_blank,
+    count(*) FILTER (WHERE {q.blank('user_id')}) AS user_id_blank,
+    count(*) FILTER (WHERE {q.blank('purchase_ts')}) AS purchase_blank,
+    count(*) FILTER (WHERE {q.blank('usd_price')}) AS price_blank,
+    count(*) FILTER (WHERE {q.blank('marketing_channel')}) AS channel_blank,
+    count(*) FILTER (WHERE {q.blank('account_creation_method')}) AS method_blank,
+    count(*) FILTER (WHERE {q.blank('country_code')}) AS country_blank,
+    count(*) FILTER (WHERE contains(purchase_ts, '-')) AS hyphen,
+    count(*) FILTER (WHERE NOT {q.blank('purchase_ts')} AND p IS NULL) AS purchase_bad,
+    count(*) FILTER (WHERE NOT {q.blank('ship_ts')} AND s IS NULL) AS ship_bad,
+    count(*) FILTER (WHERE s < p) AS before_purchase,
+    count(*) FILTER (WHERE starts_with(product_name, '27inches')) AS misspelt,
+    count(*) FILTER (WHERE pr = 0) AS zero_price,
+    count(*) FILTER (WHERE NOT {q.blank('usd_price')} AND pr IS NULL) AS price_bad,
+    count(*) FILTER (WHERE marketing_channel = 'unknown') AS channel_unknown,
+    count(*) FILTER (WHERE account_creation_method = 'unknown') AS method_unknown
+  FROM o
+), multi AS (
+  SELECT
+    (SELECT count(*) FROM (SELECT order_id FROM shop_orders WHERE NOT {q.blank('order_id')}
+                           GROUP BY order_id HAVING count(*) > 1)) AS dup_key,
+    (SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM shop_orders
+       GROUP BY order_id, user_id, product_id, purchase_ts)) AS exact_dup,
+    (SELECT count(*) FROM (SELECT product_id FROM shop_orders WHERE product_id IS NOT NULL
+       GROUP BY product_id HAVING count(DISTINCT product_name) > 1)) AS several,
+    (SELECT count(*) FROM shop_orders WHERE NOT {q.blank('country_code')}
+       AND country_code NOT IN (SELECT country_code FROM country_regions
+                                WHERE country_code IS NOT NULL)) AS no_region
+)
+SELECT 'order_data' AS table_name, column_name, rule, CAST(n AS BIGINT) AS n_violations,
+       CAST(n_rows AS BIGINT) AS n_rows
+FROM single, multi,
+LATERAL (VALUES
+  ('order_id', 'blank_value', order_id_blank), ('user_id', 'blank_value', user_id_blank),
+  ('purchase_ts', 'blank_value', purchase_blank), ('usd_price', 'blank_value', price_blank),
+  ('marketing_channel', 'blank_value', channel_blank),
+  ('account_creation_method', 'blank_value', method_blank),
+  ('country_code', 'blank_value', country_blank), ('purchase_ts', 'hyphen_format', hyphen),
+  ('purchase_ts', 'unparseable', purchase_bad), ('ship_ts', 'unparseable', ship_bad),
+  ('ship_ts', 'shipped_before_purchase', before_purchase),
+  ('product_name', 'misspelt_name', misspelt), ('usd_price', 'zero_price', zero_price),
+  ('usd_price', 'unparseable', price_bad),
+  ('marketing_channel', 'unknown_value', channel_unknown),
+  ('account_creation_method', 'unknown_value', method_unknown),
+  ('order_id', 'duplicate_key', dup_key), ('order_id', 'exact_duplicate', exact_dup),
+  ('product_id', 'several_names', several), ('country_code', 'no_region', no_region)
+) AS t(column_name, rule, n)
+"""
