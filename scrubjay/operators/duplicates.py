@@ -62,19 +62,25 @@ def surplus_duplicates(df: DataFrame, keys: Sequence[str], order_by: Sequence[Co
 
 
 def mark_duplicate_ids(df: DataFrame, col: str, order_by: Sequence[Column | str],
-                       out: str | None = None, suffix: str = "_DUP") -> DataFrame:
+                       out: str | None = None, suffix: str = "_DUP",
+                       offset: str | None = None) -> DataFrame:
     """Make repeated ids unique without dropping rows.
 
     Rows sharing a non-blank id are numbered in ``order_by`` order:
     occurrence 1 keeps the id, 2 gets ``id + suffix``, k > 2 gets
-    ``id + suffix + (k - 1)``. Blank ids are left as they are and skip the
-    window. A suffixed id can still clash with a real id; the key check
-    reports that.
+    ``id + suffix + (k - 1)``. ``offset`` names a column holding how many
+    rows of the same id were numbered before (for instance in earlier
+    batches); numbering then continues after them. Blank ids are left as
+    they are and skip the window. A suffixed id can still clash with a real
+    id; the key check reports that.
     """
     out = out or f"{col}_clean"
     blank = tx.is_blank(col)
     w = Window.partitionBy(col).orderBy(*_order_cols(order_by))
-    keyed = df.filter(~blank).withColumn("_rn", F.row_number().over(w))
+    k = F.row_number().over(w)
+    if offset is not None:
+        k = k + F.coalesce(F.col(offset), F.lit(0))
+    keyed = df.filter(~blank).withColumn("_rn", k)
     marked = keyed.withColumn(
         out,
         F.when(F.col("_rn") == 1, F.col(col))

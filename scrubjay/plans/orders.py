@@ -12,6 +12,8 @@ computed from a pre-aggregated grouping instead of raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,8 +70,8 @@ def order_repairs(prefix: str = d.MISSPELT_PREFIX, canonical: str = d.CANONICAL_
 
 def build_clean_orders(orders: DataFrame, prefix: str = d.MISSPELT_PREFIX,
                        canonical: str = d.CANONICAL_MONITOR, scale: int = d.PRICE_SCALE,
-                       fill: str = d.UNKNOWN, keep_raw_id: bool = False,
-                       tiebreak: str | None = None) -> DataFrame:
+                       fill: str = d.UNKNOWN, carry: Sequence[str] = (),
+                       tiebreak: str | None = None, offset: str | None = None) -> DataFrame:
     """The cleaned order table: one row per raw row.
 
     Repeated non-blank ids are suffixed in ``loaded_at`` order (``_DUP``,
@@ -77,21 +79,25 @@ def build_clean_orders(orders: DataFrame, prefix: str = d.MISSPELT_PREFIX,
     replaced; blank categories become ``unknown``; blank countries NULL;
     ``days_to_ship`` is ship minus purchase in days. ``tiebreak`` names a
     column (such as a landed row id) that orders rows with equal
-    ``loaded_at``, making the suffixes repeatable.
+    ``loaded_at``, making the suffixes repeatable. ``carry`` lists input
+    columns passed through to the output; ``offset`` names an input column
+    with the number of earlier occurrences of each id (see
+    :func:`scrubjay.operators.duplicates.mark_duplicate_ids`).
     """
     extra = [tiebreak] if tiebreak else []
+    passed = [c for c in [*carry, *([offset] if offset else [])]
+              if c not in ("order_id", "loaded_at", *extra)]
     repaired = orders.select(
-        "user_id", "order_id", "product_id", "purchase_platform", "loaded_at", *extra,
+        "user_id", "order_id", "product_id", "purchase_platform", "loaded_at", *extra, *passed,
         *[e.alias(n) for n, e in order_repairs(prefix, canonical, scale, fill).items()])
     # rows equal on every ordering column are identical in the output, so the
     # suffixes they receive are interchangeable and the result is repeatable
     order = [F.col("loaded_at"), *[F.col(c) for c in extra], *[F.col(c) for c in TIE_COLUMNS]]
-    marked = mark_duplicate_ids(repaired, "order_id", order, out="order_id_clean")
+    marked = mark_duplicate_ids(repaired, "order_id", order, out="order_id_clean", offset=offset)
     cols = [F.col(c) for c in CLEAN_ORDER_COLUMNS[:-1]]
     cols.append(days_between(F.col("purchase_ts_clean"), F.col("ship_ts_clean"))
                 .alias("days_to_ship"))
-    if keep_raw_id:
-        cols += [F.col("order_id"), F.col("loaded_at")]
+    cols += [F.col(c) for c in carry]
     return marked.select(*cols)
 
 

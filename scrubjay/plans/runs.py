@@ -162,37 +162,37 @@ def _batch_col(batch_days: int):
         .cast("long")
 
 
-def incremental_clean_orders(spark: SparkSession, tables_dir: str, batch_days: int = 30,
+def incremental_clean_orders(spark: SparkSession, tables_dir: str, batch_days: int = 365,
                              max_batches: int | None = None) -> DataFrame:
     """Bring the cleaned order table up to date, batch by batch of ``loaded_at``.
 
-    Each batch is cleaned on its own; an id already seen in earlier batches
-    continues its suffix count from the per-batch id counts kept beside the
-    table. A batch becomes visible through its commit marker, written after
-    its rows and id counts, so a stop inside a batch leaves nothing visible
-    and the batch is simply redone. Committed batches are skipped, except
-    the newest one, which is redone when rows have arrived in it since.
-    ``max_batches`` stops after that many batches (a planned stop).
-    Returns the cleaned table as committed so far.
+    Rows are grouped into batches of ``batch_days`` days of arrival. The
+    batches still pending are cleaned together in one pass - rows arrive in
+    ``loaded_at`` order, so numbering them together gives the same suffixes
+    as numbering them one batch after the other - and an id already seen in
+    committed batches continues its count from the per-batch id counts kept
+    beside the table. Each batch becomes visible through its own commit
+    marker, written after its rows and id counts; a stop before a marker
+    leaves that batch invisible and it is simply cleaned again. Committed
+    batches are skipped, except the newest, which is cleaned again when rows
+    have arrived in it since. ``max_batches`` handles at most that many
+    pending batches (a planned stop). Returns the cleaned table as committed.
     """
     state = storage.job_dir(spark, "incremental_clean_orders", tables_dir, batch_days)
     raw = read_table(spark, tables_dir, ORDERS).withColumn("_batch", _batch_col(batch_days))
-    batches = sorted(r[0] for r in raw.select("_batch").distinct().collect())
+    sizes = {r[0]: r[1] for r in raw.groupBy("_batch").count().collect()}
     done = _committed_batches(spark, state)
-    latest_done = max(done) if done else None
-    processed = 0
-    for b in batches:
-        if b in done and b != latest_done:
-            continue
-        if b in done and b == latest_done:
-            have = spark.read.parquet(done[b]["rows"]).count()
-            if have == raw.filter(F.col("_batch") == b).count():
-                continue
-        if max_batches is not None and processed >= max_batches:
-            break
-        _clean_batch(spark, raw, b, state, {k: v for k, v in done.items() if k < b})
+    pending = [b for b in sorted(sizes) if b not in done]
+    if done:
+        newest = max(done)
+        if spark.read.parquet(done[newest]["rows"]).count() != sizes.get(newest, 0):
+            pending = sorted([newest, *pending])
+    if max_batches is not None:
+        pending = pending[:max_batches]
+    if pending:
+        earlier = {b: v for b, v in done.items() if b < pending[0]}
+        _clean_batches(spark, raw, pending, state, earlier)
         done = _committed_batches(spark, state)
-        processed += 1
     paths = [v["rows"] for _, v in sorted(done.items())]
     if not paths:
         return spark.createDataFrame([], build_clean_orders(raw.drop("_batch")).schema)
@@ -200,46 +200,32 @@ def incremental_clean_orders(spark: SparkSession, tables_dir: str, batch_days: i
 
 
 def _committed_batches(spark: SparkSession, state: str) -> dict[int, dict[str, str]]:
-    """batch -> committed attempt folders (latest attempt wins)."""
+    """batch -> folders of its committed rows and id counts (latest commit wins)."""
     out: dict[int, dict[str, str]] = {}
     for name in sorted(storage.list_names(spark, f"{state}/progress")):
         if not name.startswith(_DONE):
             continue
         batch, stamp = name[len(_DONE):].split("-", 1)
-        folder = f"{state}/attempts/{batch}-{stamp}"
-        out[int(batch)] = {"rows": f"{folder}/rows", "ids": f"{folder}/ids"}
+        folder = f"{state}/attempts/{stamp}"
+        out[int(batch)] = {"rows": f"{folder}/rows/_batch={int(batch)}",
+                           "ids": f"{folder}/ids/_batch={int(batch)}"}
     return out
 
 
-def _clean_batch(spark: SparkSession, raw: DataFrame, batch: int, state: str,
-                 earlier: dict[int, dict[str, str]]) -> None:
-    rows = raw.filter(F.col("_batch") == batch).drop("_batch")
-    cleaned = build_clean_orders(rows, keep_raw_id=True)
+def _clean_batches(spark: SparkSession, raw: DataFrame, batches: list[int], state: str,
+                   earlier: dict[int, dict[str, str]]) -> None:
+    rows = raw.filter(F.col("_batch").isin(batches))
     if earlier:
-        seen = (spark.read.parquet(*[v["ids"] for v in earlier.values()])
-                .groupBy("order_id").agg(F.sum("n").alias("_prior")))
-        ids = cleaned.select("order_id").filter(~tx.is_blank("order_id")).distinct()
-        seen = seen.join(ids, "order_id", "left_semi")
-        cleaned = cleaned.join(seen, "order_id", "left")
-        cleaned = cleaned.withColumn("order_id_clean", _shift_suffix())
-    out = cleaned.select(*CLEAN_ORDER_COLUMNS, "order_id")
+        prior = (spark.read.parquet(*[v["ids"] for v in earlier.values()])
+                 .groupBy("order_id").agg(F.sum("n").alias("_prior")))
+        rows = rows.join(prior, "order_id", "left")
+    cleaned = build_clean_orders(rows, carry=["_batch"],
+                                 offset="_prior" if earlier else None)
     stamp = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
-    attempt = f"{batch:012d}-{stamp}"
-    folder = f"{state}/attempts/{attempt}"
-    out.drop("order_id").write.mode("errorifexists").parquet(f"{folder}/rows")
-    counts = (rows.filter(~tx.is_blank("order_id")).groupBy("order_id")
+    folder = f"{state}/attempts/{stamp}"
+    cleaned.write.mode("errorifexists").partitionBy("_batch").parquet(f"{folder}/rows")
+    counts = (rows.filter(~tx.is_blank("order_id")).groupBy("_batch", "order_id")
               .agg(F.count(F.lit(1)).alias("n")))
-    counts.write.mode("errorifexists").parquet(f"{folder}/ids")
-    storage.mark(spark, f"{state}/progress", f"{_DONE}{attempt}")
-
-
-def _shift_suffix():
-    """Re-number an id cleaned within its batch by the occurrences seen before."""
-    oid, clean = F.col("order_id"), F.col("order_id_clean")
-    prior = F.coalesce(F.col("_prior"), F.lit(0))
-    suffix_num = F.regexp_extract(clean, r"_DUP([0-9]+)\z", 1)
-    k = F.when(clean == oid, F.lit(1)).when(clean == F.concat(oid, F.lit("_DUP")), F.lit(2)) \
-        .otherwise(suffix_num.cast("long") + 1) + prior
-    return (F.when(tx.is_blank("order_id") | (prior == 0), clean)
-            .when(k == 2, F.concat(oid, F.lit("_DUP")))
-            .otherwise(F.concat(oid, F.lit("_DUP"), (k - 1).cast("string"))))
+    counts.write.mode("errorifexists").partitionBy("_batch").parquet(f"{folder}/ids")
+    for b in batches:
+        storage.mark(spark, f"{state}/progress", f"{_DONE}{b:012d}-{stamp}")

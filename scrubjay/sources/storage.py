@@ -1,7 +1,8 @@
 """Where jobs write, and how a write becomes visible.
 
 Jobs write under one shared work folder: the session's ``spark.checkpoint.dir``
-(the cluster's shared storage). Only when that setting is absent does the
+(the cluster's shared storage), unless the runtime setting ``scrubjay.work.dir``
+points a session at another shared folder. Only when neither is set does the
 library fall back to a folder under ``spark.sql.warehouse.dir`` and register
 it as the checkpoint folder.
 
@@ -31,7 +32,9 @@ def _jvm_fs(spark: SparkSession, path: str):
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("scrubjay.work.dir", None)
+    if not root:
+        root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:

@@ -13,12 +13,11 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true"))
+    if not os.environ.get("SPARK_CHECKPOINT_DIR"):
+        builder = builder.config("spark.checkpoint.dir",
+                                 tempfile.mkdtemp(prefix="scrubjay-tests-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="scrubjay-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
     yield session
 
 
