@@ -154,7 +154,10 @@ def approx_distinct_profile(df: DataFrame, table_name: str, columns: Sequence[st
     columns = list(columns or [f.name for f in df.schema.fields
                                if f.dataType.simpleString() == "string"])
     aggs = [F.count(F.lit(1)).alias("n_rows")]
-    aggs += [F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).alias(f"_d{i}")
+    # the sketch skips empty strings; a fixed leading character keeps values
+    # distinct and lets the empty string count (NULL stays NULL and is skipped)
+    aggs += [F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), F.col(c)),
+                                                    lg_config_k)).alias(f"_d{i}")
              for i, c in enumerate(columns)]
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"),
                               F.col(f"_d{i}").cast("double").alias("n_distinct_est"))
