@@ -26,9 +26,13 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     """
     e = edges.select(F.col(node).alias("_node"), F.col(key).alias("_key")) \
         .filter(F.col("_node").isNotNull()).distinct()
-    e = cut_lineage(e)
-    linked = e.filter(F.col("_key").isNotNull())
-    labels = cut_lineage(e.select("_node").distinct().withColumn("_label", F.col("_node")))
+    # A key held by one node links nothing. Only nodes with a shared key take
+    # part in the rounds; every other node is a component of its own.
+    shared = (e.filter(F.col("_key").isNotNull()).groupBy("_key")
+              .agg(F.count(F.lit(1)).alias("_deg")).filter(F.col("_deg") > 1).select("_key"))
+    linked = cut_lineage(e.join(shared, "_key", "left_semi"))
+    nodes = e.select("_node").distinct()
+    labels = cut_lineage(linked.groupBy("_node").agg(F.min("_node").alias("_label")))
     while True:
         key_min = (linked.join(labels, "_node").groupBy("_key")
                    .agg(F.min("_label").alias("_kmin")))
@@ -47,4 +51,6 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
         labels = new_labels.select("_node", "_label")
         if changed == 0:
             break
-    return labels.select(F.col("_node").alias(node), F.col("_label").alias(label))
+    return (nodes.join(labels, "_node", "left")
+            .select(F.col("_node").alias(node),
+                    F.coalesce("_label", "_node").alias(label)))

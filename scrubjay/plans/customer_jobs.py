@@ -112,8 +112,9 @@ def clean_customers(spark: SparkSession, tables_dir: str, as_of_date: str | None
     written = write_checked(build_customers_clean(ex, as_of_date),
                             base + "/customer_data_clean", "customer_data_clean", ["user_id"],
                             expected_rows=ex.customers())
-    orphans = check_foreign_key(build_clean_orders(ex.orders()), ["user_id"], written,
-                                ["user_id"], show=["order_id_clean", "user_id"])
+    # cleaning keeps user_id as it is, so the raw orders carry the same references
+    orphans = check_foreign_key(ex.orders().select("order_id", "user_id"), ["user_id"], written,
+                                ["user_id"])
     storage.write_table(orphans, base + "/order_user_fk_check")
     return written
 

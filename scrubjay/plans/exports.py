@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from scrubjay.functions.dates import as_of_column
 from scrubjay.operators.integrity import check_primary_key
 from scrubjay.sources import storage
-from scrubjay.sources.tables import CUSTOMERS, DIALLING, NOTES, ORDERS, REGIONS, read_table
+from scrubjay.sources.tables import (
+    CUSTOMERS,
+    DIALLING,
+    NOTES,
+    ORDERS,
+    REGIONS,
+    read_table,
+    spread_small_scan,
+)
 
 log = logging.getLogger("scrubjay")
 
@@ -24,10 +32,10 @@ class ShopExports:
         self.tables_dir = tables_dir
 
     def orders(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, ORDERS)
+        return spread_small_scan(read_table(self.spark, self.tables_dir, ORDERS))
 
     def customers(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, CUSTOMERS)
+        return spread_small_scan(read_table(self.spark, self.tables_dir, CUSTOMERS))
 
     def regions(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, REGIONS)

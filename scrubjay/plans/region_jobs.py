@@ -11,7 +11,7 @@ from scrubjay.operators.integrity import check_foreign_key
 from scrubjay.plans import defaults as d
 from scrubjay.plans import sql_fragments as q
 from scrubjay.plans.exports import ShopExports, write_checked
-from scrubjay.plans.orders import build_clean_orders
+from scrubjay.plans.orders import build_clean_orders, order_repairs
 from scrubjay.plans.regions import (
     append_regions,
     audit_region_findings,
@@ -39,7 +39,8 @@ def clean_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = ex.job_dir("clean_regions")
     written = write_checked(build_clean_regions(ex.regions()), base + "/region_data_clean",
                             "region_data_clean", ["country_code"])
-    orders = build_clean_orders(ex.orders()).select("order_id_clean", "country_code_clean")
+    orders = ex.orders().select(
+        "order_id", order_repairs()["country_code_clean"].alias("country_code_clean"))
     storage.write_table(check_foreign_key(orders, ["country_code_clean"], written,
                                           ["country_code"]), base + "/order_region_fk_check")
     return written
