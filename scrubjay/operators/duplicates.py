@@ -1,8 +1,10 @@
 """Repeated keys: review, numbering, surplus rows and id marking.
 
-Numbering needs every row of a key in one task (a window partitioned by the
-key). Blank keys never take part, so the typical hot group of a dirty export
-(empty ids) is routed around the window instead of landing in one task.
+Numbering rows within a key is a window partitioned by the key, which puts
+all rows of a key in one task. Keys that hold very many rows are found from
+a small sample first and numbered differently: their rows are range
+partitioned on (key, order), numbered inside each range, and shifted by the
+row counts of the earlier ranges of the same key. Blank keys never take part.
 """
 
 from __future__ import annotations
@@ -13,12 +15,67 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubjay.functions import text as tx
+from scrubjay.operators.enrich import broadcast_if_small
+from scrubjay.sources.storage import scratch_table
+
+# A key with more rows than this is numbered over several tasks.
+HOT_KEY_ROWS = 2_000_000
+# Fraction of rows sampled to find such keys.
+HOT_KEY_SAMPLE = 0.001
 
 
 def _order_cols(order_by: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
+             fraction: float = HOT_KEY_SAMPLE, seed: int = 17) -> DataFrame:
+    """Keys that probably hold at least ``min_rows`` rows, from a Bernoulli sample.
+
+    A key with ``min_rows`` rows shows up about ``min_rows * fraction`` times in
+    the sample; keys seen at least half that often are returned. The result
+    holds at most ``2 / (min_rows * fraction)`` of the sampled rows' keys, so it
+    stays small whatever the table size. Missing a hot key costs time, not
+    correctness.
+    """
+    seen = max(1, int(min_rows * fraction / 2))
+    return (df.select(key).sample(fraction=min(1.0, fraction), seed=seed)
+            .groupBy(key).agg(F.count(F.lit(1)).alias("_seen"))
+            .filter(F.col("_seen") >= seen).select(key))
+
+
+def number_within_key(df: DataFrame, key: str, order_by: Sequence[Column | str],
+                      out: str = "_rn", hot: DataFrame | None = None) -> DataFrame:
+    """Add ``out`` = 1, 2, ... within each value of ``key`` in ``order_by`` order.
+
+    ``hot`` lists keys to number over several tasks (by default found with
+    :func:`hot_keys`); all other keys use a window partitioned by the key.
+    """
+    order = _order_cols(order_by)
+    hot = hot_keys(df, key) if hot is None else hot
+    hot = broadcast_if_small(hot.select(key).distinct())
+    if hot.limit(1).count() == 0:
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    cold = df.join(hot, key, "left_anti")
+    numbered_cold = cold.withColumn(
+        out, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    heavy = df.join(hot, key, "left_semi")
+    parts = df.sparkSession.sparkContext.defaultParallelism * 4
+    ranged = heavy.repartitionByRange(parts, F.col(key), *order) \
+        .withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_lrn", F.row_number().over(Window.partitionBy("_pid", key).orderBy(*order)))
+    local = scratch_table(local)
+    sizes = local.groupBy("_pid", key).agg(F.max("_lrn").alias("_size"))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    numbered_hot = (local.join(broadcast_if_small(offsets.select("_pid", key, "_off")),
+                               ["_pid", key])
+                    .withColumn(out, F.col("_lrn") + F.col("_off"))
+                    .drop("_pid", "_lrn", "_off"))
+    return numbered_cold.unionByName(numbered_hot.select(*numbered_cold.columns))
+
+
 def rows_with_duplicate_key(df: DataFrame, keys: Sequence[str],
                             show: Sequence[str] | None = None) -> DataFrame:
     """Every row whose key (exact, NULL never matching) occurs in more than one row.
@@ -39,26 +96,46 @@ def number_occurrences(df: DataFrame, keys: Sequence[str], order_by: Sequence[Co
     """Number rows sharing a non-NULL key 1, 2, ... in ``order_by`` order.
 
     With ``only_repeated`` the rows of keys held once are dropped, as the
-    numbering is for reviewing repeats.
+    numbering is for reviewing repeats: a semi join against the repeated keys
+    (found with a partial aggregate) keeps only those rows before numbering.
     """
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    w = Window.partitionBy(*keys)
-    numbered = (df.filter(not_null)
-                .withColumn(out, F.row_number().over(w.orderBy(*_order_cols(order_by)))
-                            .cast("long")))
+    rows = df.filter(not_null)
     if only_repeated:
-        numbered = (numbered.withColumn("_n", F.count(F.lit(1)).over(w))
-                    .filter(F.col("_n") > 1).drop("_n"))
-    return numbered
+        repeated = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                    .filter(F.col("_n") > 1).select(*keys))
+        rows = rows.join(repeated, list(keys), "left_semi")
+    if len(keys) == 1:
+        return number_within_key(rows, keys[0], order_by, out).withColumn(
+            out, F.col(out).cast("long"))
+    w = Window.partitionBy(*keys).orderBy(*_order_cols(order_by))
+    return rows.withColumn(out, F.row_number().over(w).cast("long"))
 
 
-def surplus_duplicates(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]
-                       ) -> DataFrame:
-    """Second and later rows of each group of rows equal on ``keys`` (NULLs equal)."""
-    w = Window.partitionBy(*keys).orderBy(*_order_cols(order_by))
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") > 1).drop("_rn")
+def surplus_duplicates(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """Second and later rows of each group of rows equal on ``keys`` (NULLs
+    equal), in ``order_col`` order; output columns are ``keys`` and ``order_col``.
+
+    Built from grouped counts instead of a window: rows are counted per
+    ``(keys, order_col)``, the earliest value per group is found from those
+    counts, and each count is expanded back into rows with one fewer at the
+    earliest value. Rows equal on all output columns are interchangeable, so
+    this equals dropping the first row of every group, and a group holding a
+    huge share of the rows is pre-counted in every task.
+    """
+    counted = df.groupBy(*keys, order_col).agg(F.count(F.lit(1)).alias("_c"))
+    first = counted.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]) \
+        .agg(F.min(order_col).alias("_first"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    joined = counted.join(first, cond, "inner").select(*keys, order_col, "_c", "_first")
+    keep = F.when(F.col(order_col).eqNullSafe(F.col("_first")), F.col("_c") - 1) \
+        .otherwise(F.col("_c"))
+    return (joined.withColumn("_keep", keep).filter(F.col("_keep") > 0)
+            .select(*keys, order_col, F.explode(F.array_repeat(F.lit(1), F.col("_keep").cast("int")))
+                    .alias("_one"))
+            .drop("_one"))
 
 
 def mark_duplicate_ids(df: DataFrame, col: str, order_by: Sequence[Column | str],
@@ -68,7 +145,9 @@ def mark_duplicate_ids(df: DataFrame, col: str, order_by: Sequence[Column | str]
 
     Rows sharing a non-blank id are numbered in ``order_by`` order:
     occurrence 1 keeps the id, 2 gets ``id + suffix``, k > 2 gets
-    ``id + suffix + (k - 1)``. ``offset`` names a column holding how many
+    ``id + suffix + (k - 1)``. Numbering uses :func:`number_within_key`, so
+    one id holding a huge share of the rows is numbered over many tasks.
+    ``offset`` names a column holding how many
     rows of the same id were numbered before (for instance in earlier
     batches); numbering then continues after them. Blank ids are left as
     they are and skip the window. A suffixed id can still clash with a real
@@ -76,11 +155,9 @@ def mark_duplicate_ids(df: DataFrame, col: str, order_by: Sequence[Column | str]
     """
     out = out or f"{col}_clean"
     blank = tx.is_blank(col)
-    w = Window.partitionBy(col).orderBy(*_order_cols(order_by))
-    k = F.row_number().over(w)
+    keyed = number_within_key(df.filter(~blank), col, order_by, "_rn")
     if offset is not None:
-        k = k + F.coalesce(F.col(offset), F.lit(0))
-    keyed = df.filter(~blank).withColumn("_rn", k)
+        keyed = keyed.withColumn("_rn", F.col("_rn") + F.coalesce(F.col(offset), F.lit(0)))
     marked = keyed.withColumn(
         out,
         F.when(F.col("_rn") == 1, F.col(col))

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrubjay.operators.enrich import broadcast_if_small
+
 
 def _any_null(keys: Sequence[str]):
     cond = F.lit(False)
@@ -38,11 +40,18 @@ def check_foreign_key(child: DataFrame, cols: Sequence[str], parent: DataFrame,
                       parent_keys: Sequence[str], show: Sequence[str] | None = None
                       ) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent key (NULL parent
-    keys are ignored). Repeated child rows repeat."""
-    names = [f"_pk{i}" for i in range(len(cols))]
-    parents = _parent_keys(parent, parent_keys, names)
-    cond = [child[c] == parents[n] for c, n in zip(cols, names)]
-    out = child.filter(~_any_null(cols)).join(parents, cond, "left_anti")
+    keys are ignored). Repeated child rows repeat.
+
+    The orphan references are found first from pre-aggregated child keys
+    (:func:`orphan_keys`); the child rows are then picked with a semi join
+    against that set, broadcast when its size allows. A reference held by a
+    huge share of the child rows therefore never meets the parent as raw rows.
+    """
+    orphans = orphan_keys(child, cols, parent, parent_keys).select(
+        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(cols)])
+    side = broadcast_if_small(orphans)
+    cond = [child[c] == side[f"_o{i}"] for i, c in enumerate(cols)]
+    out = child.join(side, cond, "left_semi")
     return out if show is None else out.select(*show)
 
 

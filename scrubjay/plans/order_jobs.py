@@ -135,7 +135,7 @@ def order_id_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def surplus_order_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = ["order_id", "user_id", "product_id", "purchase_ts"]
     o = ShopExports(spark, tables_dir).orders().select(*keys, "loaded_at")
-    return dup.surplus_duplicates(o, keys, ["loaded_at"])
+    return dup.surplus_duplicates(o, keys, "loaded_at")
 
 
 def orphan_country_codes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -150,3 +150,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(jpath)]
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a fresh folder under the work folder and read it back,
+    fixing its values (and cutting lineage) for later steps of the same job."""
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/scrubjay/_scratch/{_new_version_name()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -244,3 +244,37 @@ def test_dependency_violations_and_value_counts(spark):
     assert got == [("m", 2, ["p1", "p2"])]
     counts = {r.value: r.n for r in profile.value_counts(df, "name").collect()}
     assert counts == {"m": 2, "k": 2, None: 1}
+
+
+def test_hot_key_numbering_matches_the_plain_window(spark):
+    rng = random.Random(3)
+    rows = [("hot", rng.randrange(50), i) for i in range(700)]
+    rows += [(f"k{rng.randrange(40)}", rng.randrange(50), 1000 + i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, t int, u int")
+    hot = spark.createDataFrame([("hot",), ("k1",)], "k string")
+    got = dup.number_within_key(df, "k", ["t", "u"], "rn", hot=hot)
+    want = dup.number_within_key(df, "k", ["t", "u"], "rn",
+                                 hot=spark.createDataFrame([], "k string"))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+    assert got.count() == df.count()
+
+
+def test_hot_keys_are_found_by_sampling(spark):
+    rows = [("hot",)] * 20000 + [(f"k{i}",) for i in range(20000)]
+    df = spark.createDataFrame(rows, "k string")
+    found = {r.k for r in dup.hot_keys(df, "k", min_rows=5000, fraction=0.05).collect()}
+    assert found == {"hot"}
+
+
+def test_surplus_duplicates_drop_one_row_per_group(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 5), (None, 3), (None, 4)],
+                               "k string, t int")
+    got = sorted((r.k or "", r.t) for r in dup.surplus_duplicates(df, ["k"], "t").collect())
+    assert got == [("", 4), ("a", 1), ("a", 2)]
+
+
+def test_surplus_rows_equal_the_audit_count(spark, sf001):
+    surplus = order_jobs.surplus_order_duplicates(spark, sf001).count()
+    audit = {(r.column_name, r.rule): r.n_violations
+             for r in order_jobs.audit_orders(spark, sf001).collect()}
+    assert surplus == audit[("order_id", "exact_duplicate")]
