@@ -174,17 +174,30 @@ def record_conflicts(df: DataFrame, key: str, columns: Sequence[str] | None = No
 
     Rows are first reduced to distinct versions with their counts (partial
     aggregation), so an exported key repeated many times costs one row per
-    version in the shuffle.
+    version in the shuffle. Whether a column varies within a key is decided
+    from its minimum, maximum and non-NULL count over the versions: two
+    values differ when the minimum and maximum differ, or when some versions
+    hold NULL and others do not. These buffers are a few values per key and
+    combine inside each task, unlike distinct counts, which Spark plans by
+    copying every row once per column.
     """
     columns = [c for c in (columns or df.columns) if c != key]
+    types = dict(df.dtypes)
     versions = df.groupBy(key, *columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = versions.groupBy(key).agg(
-        F.sum("_n").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_versions"),
-        # a struct holding a NULL field is itself not NULL, so NULL counts as a value
-        *[F.count_distinct(F.struct(F.col(c))).alias(f"_d_{c}") for c in columns],
-    ).filter(F.col("n_rows") > 1)
+    aggs = [F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")]
+    varies: dict[str, Column] = {}
+    for i, c in enumerate(columns):
+        if types[c].startswith("map"):
+            # maps have no ordering; a distinct count of the wrapped value stands in
+            aggs.append(F.count_distinct(F.struct(F.col(c))).alias(f"_d{i}"))
+            varies[c] = F.col(f"_d{i}") > 1
+            continue
+        aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}"),
+                 F.count(c).alias(f"_nn{i}")]
+        varies[c] = ((F.col(f"_lo{i}") != F.col(f"_hi{i}"))
+                     | ((F.col(f"_nn{i}") > 0) & (F.col(f"_nn{i}") < F.col("n_versions"))))
+    per_key = versions.groupBy(key).agg(*aggs).filter(F.col("n_rows") > 1)
     differing = F.array_compact(F.array(*[
-        F.when(F.col(f"_d_{c}") > 1, F.lit(c)) for c in sorted(columns)]))
+        F.when(varies[c], F.lit(c)) for c in sorted(columns)]))
     return per_key.select(key, F.col("n_rows").cast("long"), F.col("n_versions").cast("long"),
                           differing.alias("differing_columns"))

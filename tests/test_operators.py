@@ -236,6 +236,27 @@ def test_record_conflicts_name_differing_columns(spark):
     assert got == {"u1": (2, 2, ["e"]), "u2": (2, 1, [])}
 
 
+def test_record_conflicts_match_brute_force(spark):
+    import random
+    rng = random.Random(5)
+    pool = [None, "", "a", "b", " "]
+    rows = [(rng.choice(["k1", "k2", "k3", "k4", None]), rng.choice(pool), rng.choice(pool),
+             rng.choice([None, 1, 2])) for _ in range(60)]
+    rows += [("solo", "x", None, 1), ("nulls", None, None, None), ("nulls", None, None, None)]
+    df = spark.createDataFrame(rows, "k string, a string, b string, c int")
+    expected = {}
+    for key in {r[0] for r in rows}:
+        group = [r for r in rows if r[0] == key]
+        if len(group) < 2:
+            continue
+        varying = sorted(name for i, name in ((1, "a"), (2, "b"), (3, "c"))
+                         if len({r[i] for r in group}) > 1)
+        expected[key] = (len(group), len(set(group)), varying)
+    got = {r.k: (r.n_rows, r.n_versions, r.differing_columns)
+           for r in dup.record_conflicts(df, "k").collect()}
+    assert got == expected
+
+
 def test_dependency_violations_and_value_counts(spark):
     df = spark.createDataFrame([("m", "p1"), ("m", "p2"), ("k", "p3"), (None, "p4"), ("k", None)],
                                "name string, id string")
