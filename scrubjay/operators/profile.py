@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubjay.functions import text as tx
+from scrubjay.operators.enrich import BROADCAST_MAX_ROWS, broadcast_if_small
+from scrubjay.sources.storage import scratch_table
 
 
 def value_counts(df: DataFrame, col: str, out: str = "value") -> DataFrame:
@@ -178,15 +180,67 @@ def approx_quantiles(df: DataFrame, group: str, value: str, qs: Sequence[float],
     return grouped.select(group, F.inline(pairs), "n")
 
 
-def frequent_values(df: DataFrame, col: str, support: float = 0.01) -> DataFrame:
-    """Values holding at least ``support`` of all rows: value, n_est.
+# A partition's buffered values are reduced to value counts every this many rows.
+_COMPACT_ROWS = 1_000_000
 
-    Counts are exact (partial aggregation makes a heavy value cheap, as each
-    task ships one pre-count per value) and the threshold is applied against
-    the total without bringing any rows to the driver.
+
+def _local_heavy_values(support: float):
+    """Per partition: values holding at least ``support`` of the partition's
+    rows, with their local counts. The partition's own row count rides along
+    on one row with a NULL value (NULL is never a candidate)."""
+
+    def run(batches):
+        import pandas as pd
+
+        total, pieces, buffered, n = None, [], 0, 0
+
+        def compact(total, pieces):
+            counts = pd.concat(pieces).value_counts(dropna=True)
+            return counts if total is None else pd.concat([total, counts]).groupby(level=0).sum()
+
+        for batch in batches:
+            n += len(batch)
+            pieces.append(batch["value"])
+            buffered += len(batch)
+            if buffered >= _COMPACT_ROWS:
+                total, pieces, buffered = compact(total, pieces), [], 0
+        if pieces:
+            total = compact(total, pieces)
+        if n == 0:
+            return
+        keep = total[total >= support * n]
+        yield pd.DataFrame({"value": list(keep.index) + [None],
+                            "n": [int(x) for x in keep.to_numpy()] + [n]})
+
+    return run
+
+
+def frequent_values(df: DataFrame, col: str, support: float = 0.01,
+                    max_candidates: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Values holding at least ``support`` of all rows, with exact counts:
+    value, n_est. NULL is never returned.
+
+    Two passes, neither of which shuffles the column's distinct values. A
+    value holding ``support`` of all rows holds ``support`` of the rows of at
+    least one partition, so each partition proposes its own heavy values
+    (at most ``1 / support`` of them, counted with pandas inside the task).
+    The proposals and the partition row counts are written once; the
+    proposals are broadcast after a size check and counted exactly in a
+    second pass that keeps only their rows, so each task ships at most one
+    pre-count per proposal. Should the proposals exceed ``max_candidates``,
+    plain grouped counts are used instead.
     """
-    counts = df.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n_est"))
-    total = counts.agg(F.sum("n_est").alias("_total"))
-    return (counts.filter(F.col("value").isNotNull())
-            .join(F.broadcast(total), F.col("n_est") >= F.col("_total") * F.lit(support), "inner")
-            .select("value", "n_est"))
+    values = df.select(F.col(col).alias("value"))
+    vtype = values.schema["value"].dataType.simpleString()
+    local = scratch_table(values.mapInPandas(_local_heavy_values(support),
+                                             f"value {vtype}, n long"))
+    total = local.filter(F.col("value").isNull()).agg(F.sum("n").alias("_total"))
+    candidates = local.filter(F.col("value").isNotNull()).select("value").distinct()
+    side = broadcast_if_small(candidates, max_candidates)
+    rows = values.filter(F.col("value").isNotNull())
+    if side is not candidates:
+        rows = rows.join(side, "value", "left_semi")
+    counts = rows.groupBy("value").agg(F.count(F.lit(1)).alias("n_est"))
+    return (counts.join(F.broadcast(total), F.col("n_est") >= F.col("_total") * F.lit(support),
+                        "inner")
+            .select("value", F.col("n_est").cast("long")))

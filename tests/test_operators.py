@@ -6,6 +6,8 @@ Ids, phone numbers and codes below are made up for the tests.
 import math
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from scrubjay.operators import duplicates as dup
@@ -189,6 +191,27 @@ def test_quality_log_covers_audit_and_notes(spark, sf001):
             assert r.resolved == (r.n_after == 0)
 
 
+@pytest.mark.parametrize("max_candidates", [200_000, 0])
+def test_frequent_values_match_brute_force(spark, max_candidates):
+    rng = random.Random(11)
+    # "spread" holds 4% of all rows, thinly in every partition; "burst" holds
+    # 3% of all rows inside one partition only; the rest are rare or NULL
+    values = ["spread" if i % 25 == 0 else f"v{rng.randrange(400)}" for i in range(5000)]
+    values[100:250] = ["burst"] * 150
+    values[300:360] = [None] * 60
+    values[400:420] = [""] * 20
+    rows = [(v,) for v in values]
+    df = spark.createDataFrame(rows, "k string").repartition(7)
+    got = {r.value: r.n_est for r in profile.frequent_values(df, "k", 0.01,
+                                                               max_candidates).collect()}
+    counts = {}
+    for v in values:
+        counts[v] = counts.get(v, 0) + 1
+    expected = {v: n for v, n in counts.items() if v is not None and n >= 0.01 * len(values)}
+    assert got == expected
+    assert {"spread", "burst"} <= set(got)
+
+
 def test_approximate_answers_stay_within_their_bounds(spark, sf001):
     ex = ShopExports(spark, sf001)
     orders = ex.orders()
@@ -237,7 +260,6 @@ def test_record_conflicts_name_differing_columns(spark):
 
 
 def test_record_conflicts_match_brute_force(spark):
-    import random
     rng = random.Random(5)
     pool = [None, "", "a", "b", " "]
     rows = [(rng.choice(["k1", "k2", "k3", "k4", None]), rng.choice(pool), rng.choice(pool),
