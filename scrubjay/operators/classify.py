@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubjay.operators.enrich import broadcast_if_small
+from scrubjay.operators.placement import broadcast_if_small
 
 # A label with more classes than this is not a category; refuse to model it.
 MAX_CLASSES = 10_000

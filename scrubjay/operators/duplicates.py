@@ -15,35 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubjay.functions import text as tx
-from scrubjay.operators.enrich import broadcast_if_small
+from scrubjay.operators.placement import broadcast_if_small
+from scrubjay.operators.placement import hot_keys
 from scrubjay.sources.storage import scratch_table
 
-# A key with more rows than this is numbered over several tasks.
-HOT_KEY_ROWS = 2_000_000
-# Fraction of rows sampled to find such keys.
-HOT_KEY_SAMPLE = 0.001
-
 
 def _order_cols(order_by: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
-             fraction: float = HOT_KEY_SAMPLE, seed: int = 17) -> DataFrame:
-    """Keys that probably hold at least ``min_rows`` rows, from a Bernoulli sample.
-
-    A key with ``min_rows`` rows shows up about ``min_rows * fraction`` times in
-    the sample; keys seen at least half that often are returned. The result
-    holds at most ``2 / (min_rows * fraction)`` of the sampled rows' keys, so it
-    stays small whatever the table size. Missing a hot key costs time, not
-    correctness.
-    """
-    seen = max(1, int(min_rows * fraction / 2))
-    return (df.select(key).sample(fraction=min(1.0, fraction), seed=seed)
-            .groupBy(key).agg(F.count(F.lit(1)).alias("_seen"))
-            .filter(F.col("_seen") >= seen).select(key))
-
-
 def number_within_key(df: DataFrame, key: str, order_by: Sequence[Column | str],
                       out: str = "_rn", hot: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = 1, 2, ... within each value of ``key`` in ``order_by`` order.

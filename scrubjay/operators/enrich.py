@@ -10,20 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubjay.functions import text as tx
-
-# Largest lookup (in rows) that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; beyond the bound the frame
-    is returned unmarked and Spark picks a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
+from scrubjay.operators.placement import broadcast_if_small, join_split_hot
 
 def lookup_join(df: DataFrame, lookup: DataFrame, col: str, key: str,
                 how: str = "inner", checked: bool = True) -> DataFrame:
@@ -68,7 +55,8 @@ def impute_phone_prefix(customers: DataFrame, phone: str, orders: DataFrame, cod
     """Prefix phones lacking '+' with the code of the user's earliest order
     country. One output row per customer row."""
     per_user = earliest_code_per_user(orders, codes, user=user)
-    joined = customers.join(per_user, user, "left")
+    # a user id repeated across a huge share of the customer rows is joined map-side
+    joined = join_split_hot(customers, per_user, user, "left")
     return (joined.withColumn(out, prefix_phone(F.col(phone), F.col("_user_code")))
             .drop("_user_code"))
 

@@ -6,7 +6,9 @@ key, then the smallest label over a node's keys, and finally jumps each label
 to its own label's label, which roughly halves long chains per round. Rounds
 repeat until no label changes. Each round is a few shuffles of the edge list;
 lineage is cut with a reliable checkpoint every round so a lost executor only
-costs the current round.
+costs the current round. Keys shared by very many nodes and labels held by a
+giant component are joined map-side (see :mod:`scrubjay.operators.placement`),
+so neither lands in one task.
 """
 
 from __future__ import annotations
@@ -14,36 +16,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrubjay.operators.placement import HOT_KEY_ROWS, HOT_KEY_SAMPLE, hot_keys, join_split_hot
 from scrubjay.sources.storage import cut_lineage
 
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
-                         label: str = "component") -> DataFrame:
+                         label: str = "component", hot_rows: int = HOT_KEY_ROWS,
+                         sample: float = HOT_KEY_SAMPLE) -> DataFrame:
     """``(node, component)`` for every node with an edge; ``component`` is the
     smallest node id of its component (by the ordering of the node type).
 
     Edges with a NULL key link nothing but keep their node in the output.
+    Keys with at least ``hot_rows`` nodes, and labels found in a ``sample``
+    of the labels to hold about as many, are joined map-side.
     """
     e = edges.select(F.col(node).alias("_node"), F.col(key).alias("_key")) \
         .filter(F.col("_node").isNotNull()).distinct()
     # A key held by one node links nothing. Only nodes with a shared key take
     # part in the rounds; every other node is a component of its own.
-    shared = (e.filter(F.col("_key").isNotNull()).groupBy("_key")
-              .agg(F.count(F.lit(1)).alias("_deg")).filter(F.col("_deg") > 1).select("_key"))
-    linked = cut_lineage(e.join(shared, "_key", "left_semi"))
+    degrees = (e.filter(F.col("_key").isNotNull()).groupBy("_key")
+               .agg(F.count(F.lit(1)).alias("_deg")).filter(F.col("_deg") > 1))
+    linked = cut_lineage(e.join(degrees.select("_key"), "_key", "left_semi"))
+    # keys shared by very many nodes, known exactly from the degrees
+    hot_keys_exact = cut_lineage(degrees.filter(F.col("_deg") >= hot_rows).select("_key"))
     nodes = e.select("_node").distinct()
     labels = cut_lineage(linked.groupBy("_node").agg(F.min("_node").alias("_label")))
     while True:
         key_min = (linked.join(labels, "_node").groupBy("_key")
                    .agg(F.min("_label").alias("_kmin")))
-        via_keys = (linked.join(key_min, "_key").groupBy("_node")
-                    .agg(F.min("_kmin").alias("_new")))
+        via_keys = (join_split_hot(linked, key_min, "_key", "inner", hot=hot_keys_exact)
+                    .groupBy("_node").agg(F.min("_kmin").alias("_new")))
         stepped = (labels.join(via_keys, "_node", "left")
                    .select("_node", F.least("_label", F.coalesce("_new", "_label"))
                            .alias("_step"), F.col("_label").alias("_old")))
-        # jump: adopt the label currently held by one's label
+        # jump: adopt the label currently held by one's label; a label held by
+        # very many nodes (a giant component) is looked up map-side
         hop = stepped.select(F.col("_node").alias("_step"), F.col("_step").alias("_hop"))
-        new_labels = (stepped.join(hop, "_step", "left")
+        big_labels = hot_keys(labels.select(F.col("_label").alias("_step")), "_step",
+                              min_rows=hot_rows, fraction=sample)
+        new_labels = (join_split_hot(stepped, hop, "_step", "left", hot=big_labels)
                       .select("_node", F.least("_step", F.coalesce("_hop", "_step"))
                               .alias("_label"), "_old"))
         new_labels = cut_lineage(new_labels)

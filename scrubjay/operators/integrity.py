@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubjay.operators.enrich import broadcast_if_small
+from scrubjay.operators.placement import broadcast_if_small
 
 
 def _any_null(keys: Sequence[str]):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubjay.functions import text as tx
-from scrubjay.operators.enrich import BROADCAST_MAX_ROWS, broadcast_if_small
+from scrubjay.operators.placement import BROADCAST_MAX_ROWS, fits_broadcast
 from scrubjay.sources.storage import scratch_table
 
 
@@ -236,10 +236,9 @@ def frequent_values(df: DataFrame, col: str, support: float = 0.01,
                                              f"value {vtype}, n long"))
     total = local.filter(F.col("value").isNull()).agg(F.sum("n").alias("_total"))
     candidates = local.filter(F.col("value").isNotNull()).select("value").distinct()
-    side = broadcast_if_small(candidates, max_candidates)
     rows = values.filter(F.col("value").isNotNull())
-    if side is not candidates:
-        rows = rows.join(side, "value", "left_semi")
+    if fits_broadcast(candidates, max_candidates):
+        rows = rows.join(F.broadcast(candidates), "value", "left_semi")
     counts = rows.groupBy("value").agg(F.count(F.lit(1)).alias("n_est"))
     return (counts.join(F.broadcast(total), F.col("n_est") >= F.col("_total") * F.lit(support),
                         "inner")

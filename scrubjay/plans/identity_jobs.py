@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.operators.graph import connected_components
+from scrubjay.operators.placement import HOT_KEY_ROWS, join_split_hot
 from scrubjay.plans.customers import email_clean, phone_normalized
 from scrubjay.plans.exports import ShopExports
 
@@ -28,9 +29,15 @@ def identity_clusters(customers: DataFrame, keys: dict[str, Column]) -> DataFram
     """``user_id, cluster_id, cluster_size``: components of the link relation,
     named by their smallest user id."""
     comps = connected_components(_edges(customers, keys), "user_id", "key", "cluster_id")
+    return _with_sizes(comps).select("user_id", "cluster_id", F.col("cluster_size").cast("long"))
+
+
+def _with_sizes(comps: DataFrame) -> DataFrame:
+    """Each id with the size of its cluster. Sizes are exact counts, so the
+    clusters too large for one task are known and joined map-side."""
     sizes = comps.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comps.join(sizes, "cluster_id").select("user_id", "cluster_id",
-                                                   F.col("cluster_size").cast("long"))
+    giant = sizes.filter(F.col("cluster_size") >= HOT_KEY_ROWS).select("cluster_id")
+    return join_split_hot(comps, sizes, "cluster_id", "inner", hot=giant)
 
 
 def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,13 +85,12 @@ def near_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     edges = _edges(customers, keys).distinct()
     comps = connected_components(edges, "user_id", "key", "cluster_id")
-    sizes = comps.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     # a key supports a link when at least two distinct ids hold it
     shared = (edges.filter(F.col("key").isNotNull()).groupBy("key")
               .agg(F.count(F.lit(1)).alias("_ids")).filter(F.col("_ids") > 1))
     evidence = (edges.join(shared, "key", "left_semi")
                 .select("user_id", F.substring_index("key", ":", 1).alias("kind"))
                 .groupBy("user_id").agg(F.array_sort(F.collect_set("kind")).alias("matched_on")))
-    return (comps.join(sizes, "cluster_id").filter(F.col("cluster_size") > 1)
+    return (_with_sizes(comps).filter(F.col("cluster_size") > 1)
             .join(evidence, "user_id", "left")
             .select("user_id", "cluster_id", F.col("cluster_size").cast("long"), "matched_on"))

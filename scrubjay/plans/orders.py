@@ -21,7 +21,7 @@ from scrubjay.functions import dates as dt
 from scrubjay.functions import numbers as num
 from scrubjay.functions import text as tx
 from scrubjay.operators.duplicates import mark_duplicate_ids
-from scrubjay.operators.enrich import broadcast_if_small
+from scrubjay.operators.placement import broadcast_if_small
 from scrubjay.operators.rules import Rule, finding, row_flags, rule_findings, union_all
 from scrubjay.plans import defaults as d
 

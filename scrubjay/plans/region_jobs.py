@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.operators import checks
-from scrubjay.operators.enrich import broadcast_if_small
+from scrubjay.operators.placement import broadcast_if_small
 from scrubjay.operators.integrity import check_foreign_key
 from scrubjay.plans import defaults as d
 from scrubjay.plans import sql_fragments as q

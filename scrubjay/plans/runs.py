@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.functions import text as tx
+from scrubjay.operators.placement import join_split_hot
 from scrubjay.operators.rules import union_all
 from scrubjay.plans import quality
 from scrubjay.plans.customers import build_clean_customers
@@ -218,7 +219,7 @@ def _clean_batches(spark: SparkSession, raw: DataFrame, batches: list[int], stat
     if earlier:
         prior = (spark.read.parquet(*[v["ids"] for v in earlier.values()])
                  .groupBy("order_id").agg(F.sum("n").alias("_prior")))
-        rows = rows.join(prior, "order_id", "left")
+        rows = join_split_hot(rows, prior, "order_id", "left")
     cleaned = build_clean_orders(rows, carry=["_batch"],
                                  offset="_prior" if earlier else None)
     stamp = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"

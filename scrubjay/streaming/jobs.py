@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.functions import text as tx
-from scrubjay.operators.enrich import broadcast_if_small
+from scrubjay.operators.placement import broadcast_if_small
 from scrubjay.plans.order_jobs import late_arrival_rows
 from scrubjay.plans.orders import order_rules
 from scrubjay.sources import storage

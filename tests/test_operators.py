@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scrubjay.operators import duplicates as dup
-from scrubjay.operators import profile
+from scrubjay.operators import placement, profile
 from scrubjay.operators.classify import predict_naive_bayes, train_naive_bayes
 from scrubjay.operators.enrich import impute_phone_prefix, longest_prefix_census
 from scrubjay.operators.graph import connected_components
@@ -305,7 +305,7 @@ def test_hot_key_numbering_matches_the_plain_window(spark):
 def test_hot_keys_are_found_by_sampling(spark):
     rows = [("hot",)] * 20000 + [(f"k{i}",) for i in range(20000)]
     df = spark.createDataFrame(rows, "k string")
-    found = {r.k for r in dup.hot_keys(df, "k", min_rows=5000, fraction=0.05).collect()}
+    found = {r.k for r in placement.hot_keys(df, "k", min_rows=5000, fraction=0.05).collect()}
     assert found == {"hot"}
 
 
@@ -321,3 +321,31 @@ def test_surplus_rows_equal_the_audit_count(spark, sf001):
     audit = {(r.column_name, r.rule): r.n_violations
              for r in order_jobs.audit_orders(spark, sf001).collect()}
     assert surplus == audit[("order_id", "exact_duplicate")]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_split_join_equals_the_plain_join(spark, how):
+    rng = random.Random(3)
+    big = [("hot", i) for i in range(300)] + [("warm", i) for i in range(40)]
+    big += [(rng.choice(["a", "b", "c", "gone", None]), 1000 + i) for i in range(200)]
+    side = [("hot", "h1"), ("hot", "h2"), ("a", "x"), ("b", None), (None, "n"), ("warm", "w")]
+    bdf = spark.createDataFrame(big, "k string, i int")
+    sdf = spark.createDataFrame(side, "k string, v string")
+    hot = spark.createDataFrame([("hot",), ("warm",), (None,)], "k string")
+    got = placement.join_split_hot(bdf, sdf, "k", how, hot=hot)
+    want = bdf.join(sdf, "k", how)
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_components_are_the_same_when_every_key_counts_as_hot(spark):
+    rng = random.Random(8)
+    # one star holding most nodes, a few chains and singletons
+    edges = [(f"n{i:03d}", "shared") for i in range(120)]
+    edges += [(f"c{i:03d}", f"link{i // 2}") for i in range(40)]
+    edges += [(f"s{i}", None) for i in range(5)]
+    edges += [(f"c{rng.randrange(40):03d}", f"link{rng.randrange(20)}") for _ in range(15)]
+    df = spark.createDataFrame(edges, "node string, key string")
+    plain = connected_components(df)
+    forced = connected_components(df, hot_rows=2, sample=1.0)
+    assert sorted(map(tuple, forced.collect())) == sorted(map(tuple, plain.collect()))
