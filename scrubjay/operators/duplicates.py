@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scrubjay.functions import text as tx
 from scrubjay.operators.placement import broadcast_if_small
-from scrubjay.operators.placement import hot_keys
+from scrubjay.operators.placement import hot_key_list, hot_keys
 from scrubjay.sources.storage import scratch_table
 
 
@@ -32,14 +32,14 @@ def number_within_key(df: DataFrame, key: str, order_by: Sequence[Column | str],
     :func:`hot_keys`); all other keys use a window partitioned by the key.
     """
     order = _order_cols(order_by)
-    hot = hot_keys(df, key) if hot is None else hot
-    hot = broadcast_if_small(hot.select(key).distinct())
-    if hot.limit(1).count() == 0:
+    keys = hot_key_list(hot_keys(df, key) if hot is None else hot, key)
+    if not keys:
         return df.withColumn(out, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-    cold = df.join(hot, key, "left_anti")
+    is_hot = F.col(key).isin(keys)
+    cold = df.filter(~is_hot | F.col(key).isNull())
     numbered_cold = cold.withColumn(
         out, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-    heavy = df.join(hot, key, "left_semi")
+    heavy = df.filter(is_hot)
     parts = df.sparkSession.sparkContext.defaultParallelism * 4
     ranged = heavy.repartitionByRange(parts, F.col(key), *order) \
         .withColumn("_pid", F.spark_partition_id())

@@ -36,6 +36,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 HOT_KEY_ROWS = 2_000_000
 # Fraction of rows sampled to find hot keys.
 HOT_KEY_SAMPLE = 0.001
+# Most hot keys handled map-side; beyond it the plain shuffle join is used.
+MAX_HOT_KEYS = 10_000
 
 _SPLIT_JOINS = {"inner", "left", "left_outer", "left_semi", "left_anti"}
 
@@ -57,6 +59,21 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
             .filter(F.col("_seen") >= seen).select(key))
 
 
+def hot_key_list(hot: DataFrame, key: str, max_keys: int = MAX_HOT_KEYS) -> list | None:
+    """The distinct non-NULL values of ``hot[key]`` as a list, read in one job.
+
+    Returns None when there are more than ``max_keys`` of them, so the caller
+    falls back to a plain shuffle (where AQE's skew handling still applies).
+    The list is bounded, so it is safe to hold on the driver and to ship to
+    every task as an ``IN`` filter.
+    """
+    rows = (hot.select(key).filter(F.col(key).isNotNull()).distinct()
+            .limit(max_keys + 1).collect())
+    if len(rows) > max_keys:
+        return None
+    return [r[0] for r in rows]
+
+
 def join_split_hot(big: DataFrame, side: DataFrame, key: str, how: str = "inner",
                    hot: DataFrame | None = None) -> DataFrame:
     """``big.join(side, key, how)`` with the rows of hot keys kept off the shuffle.
@@ -71,15 +88,13 @@ def join_split_hot(big: DataFrame, side: DataFrame, key: str, how: str = "inner"
     """
     if how not in _SPLIT_JOINS:
         raise ValueError(f"cannot split a {how} join around hot keys")
-    hot = hot_keys(big, key) if hot is None else hot
-    hot = hot.select(key).filter(F.col(key).isNotNull()).distinct()
-    if not fits_broadcast(hot) or hot.limit(1).count() == 0:
+    keys = hot_key_list(hot_keys(big, key) if hot is None else hot, key)
+    if not keys:
         return big.join(side, key, how)
-    hot = F.broadcast(hot)
-    side_hot = side.join(hot, key, "left_semi")
+    is_hot = F.col(key).isin(keys)
+    side_hot = side.filter(is_hot)
     if not fits_broadcast(side_hot):
         return big.join(side, key, how)
-    cold = big.join(hot, key, "left_anti").join(side, key, how)
-    heavy = big.join(hot, key, "left_semi").join(F.broadcast(side_hot), key, how)
+    cold = big.filter(~is_hot | F.col(key).isNull()).join(side, key, how)
+    heavy = big.filter(is_hot).join(F.broadcast(side_hot), key, how)
     return cold.unionByName(heavy.select(*cold.columns))
-

@@ -117,9 +117,13 @@ def write_and_read(df: DataFrame, table_dir: str, partition_by: list[str] | None
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared work folder (survives lost executors)."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once into the shared work folder and read it back.
+
+    Later steps start from the written files, so a lost executor costs only
+    the tasks reading them. Unlike an RDD checkpoint, the input is computed
+    once (a checkpoint runs its input a second time to write it).
+    """
+    return scratch_table(df)
 
 
 def input_signature(spark: SparkSession, paths: list[str]) -> str:
