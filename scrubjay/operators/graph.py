@@ -5,8 +5,8 @@ node starts with its own id as label; each round takes the smallest label per
 key, then the smallest label over a node's keys, and finally jumps each label
 to its own label's label, which roughly halves long chains per round. Rounds
 repeat until no label changes. Each round is a few shuffles of the edge list;
-lineage is cut with a reliable checkpoint every round so a lost executor only
-costs the current round. Keys shared by very many nodes and labels held by a
+each round's labels are written to the shared work folder and read back, so
+a lost executor only costs the current round. Keys shared by very many nodes and labels held by a
 giant component are joined map-side (see :mod:`scrubjay.operators.placement`),
 so neither lands in one task.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubjay.operators.placement import HOT_KEY_ROWS, HOT_KEY_SAMPLE, hot_keys, join_split_hot
-from scrubjay.sources.storage import cut_lineage
+from scrubjay.sources.storage import cut_lineage, drop_scratch, scratch_write
 
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
@@ -40,7 +40,9 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     # keys shared by very many nodes, known exactly from the degrees
     hot_keys_exact = cut_lineage(degrees.filter(F.col("_deg") >= hot_rows).select("_key"))
     nodes = e.select("_node").distinct()
-    labels = cut_lineage(linked.groupBy("_node").agg(F.min("_node").alias("_label")))
+    labels, labels_dir = scratch_write(
+        linked.groupBy("_node").agg(F.min("_node").alias("_label")))
+    spark = edges.sparkSession
     while True:
         key_min = (linked.join(labels, "_node").groupBy("_key")
                    .agg(F.min("_label").alias("_kmin")))
@@ -57,7 +59,10 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
         new_labels = (join_split_hot(stepped, hop, "_step", "left", hot=big_labels)
                       .select("_node", F.least("_step", F.coalesce("_hop", "_step"))
                               .alias("_label"), "_old"))
-        new_labels = cut_lineage(new_labels)
+        new_labels, new_dir = scratch_write(new_labels)
+        # the new round is written, so the previous round's labels are no longer read
+        drop_scratch(spark, labels_dir)
+        labels_dir = new_dir
         changed = new_labels.filter(F.col("_label") != F.col("_old")).limit(1).count()
         labels = new_labels.select("_node", "_label")
         if changed == 0:

@@ -156,10 +156,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath)]
 
 
+def _scratch_dir(spark: SparkSession) -> str:
+    return f"{work_root(spark)}/scrubjay/_scratch"
+
+
+def scratch_write(df: DataFrame) -> tuple[DataFrame, str]:
+    """Write ``df`` to a fresh folder under the work folder; return it read
+    back together with that folder, so the caller can drop it once done."""
+    spark = df.sparkSession
+    path = f"{_scratch_dir(spark)}/{_new_version_name()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), path
+
+
 def scratch_table(df: DataFrame) -> DataFrame:
     """Write ``df`` to a fresh folder under the work folder and read it back,
     fixing its values (and cutting lineage) for later steps of the same job."""
-    spark = df.sparkSession
-    path = f"{work_root(spark)}/scrubjay/_scratch/{_new_version_name()}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return scratch_write(df)[0]
+
+
+def drop_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder made by :func:`scratch_write` in this run, once nothing
+    reads it any more. Any other path is refused."""
+    root = _scratch_dir(spark) + "/"
+    if not path.startswith(root) or "/" in path[len(root):]:
+        raise ValueError(f"not a scratch folder: {path}")
+    fs, jpath = _jvm_fs(spark, path)
+    fs.delete(jpath, True)
