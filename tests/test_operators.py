@@ -19,6 +19,7 @@ from scrubjay.operators.integrity import check_foreign_key, check_primary_key, o
 from scrubjay.operators.rules import count_violations
 from scrubjay.plans import identity_jobs, order_jobs, profile_jobs, quality
 from scrubjay.plans.exports import ShopExports
+from scrubjay.sources import storage
 
 
 def test_mark_duplicate_ids_suffixes_in_order(spark):
@@ -349,3 +350,29 @@ def test_components_are_the_same_when_every_key_counts_as_hot(spark):
     plain = connected_components(df)
     forced = connected_components(df, hot_rows=2, sample=1.0)
     assert sorted(map(tuple, forced.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_component_rounds_leave_only_their_final_labels(spark):
+    # a chain needs several rounds; earlier rounds' labels are removed
+    edges = [(f"c{i:03d}", f"chain{i}") for i in range(40)]
+    edges += [(f"c{i + 1:03d}", f"chain{i}") for i in range(40)]
+    df = spark.createDataFrame(edges, "node string, key string")
+    scratch = f"{storage.work_root(spark)}/scrubjay/_scratch"
+    before = set(storage.list_names(spark, scratch))
+    got = connected_components(df).collect()
+    made = set(storage.list_names(spark, scratch)) - before
+    assert {r.component for r in got} == {"c000"}
+    # the linked edges, the exact hot keys and the final labels
+    assert len(made) == 3
+
+
+def test_scratch_folders_are_dropped_only_when_made_by_the_library(spark, tmp_path):
+    df, path = storage.scratch_write(spark.range(3))
+    assert df.count() == 3
+    with pytest.raises(ValueError):
+        storage.drop_scratch(spark, str(tmp_path))
+    with pytest.raises(ValueError):
+        storage.drop_scratch(spark, f"{path}/..")
+    assert tmp_path.exists()
+    storage.drop_scratch(spark, path)
+    assert not storage.exists(spark, path)
