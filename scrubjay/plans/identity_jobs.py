@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubjay.functions import text as tx
 from scrubjay.operators.graph import connected_components
 from scrubjay.operators.placement import HOT_KEY_ROWS, join_split_hot
 from scrubjay.plans.customers import email_clean, phone_normalized
@@ -67,7 +68,7 @@ def _name_key(c: str = "name") -> Column:
     return F.nullif(F.array_join(F.array_sort(words), " "), F.lit(""))
 
 
-def near_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def near_duplicate_groups(customers: DataFrame) -> DataFrame:
     """Customer ids that probably belong to the same person.
 
     Ids are linked when they share a repaired email (compared on letters and
@@ -76,11 +77,11 @@ def near_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     or more ids: user_id, cluster_id (smallest id of the group), cluster_size
     and the kinds of evidence that link the id to others.
     """
-    customers = ShopExports(spark, tables_dir).customers()
     keys = {
         "email": _fuzzy_email("email"),
         "phone": _phone_tail("phone_number"),
-        "name_birth": F.when(F.col("birth_date").isNotNull(),
+        # both parts must be present: a birth date alone links strangers
+        "name_birth": F.when(_name_key("name").isNotNull() & ~tx.is_blank("birth_date"),
                              F.concat_ws("|", _name_key("name"), F.col("birth_date"))),
     }
     edges = _edges(customers, keys).distinct()
@@ -94,3 +95,9 @@ def near_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (_with_sizes(comps).filter(F.col("cluster_size") > 1)
             .join(evidence, "user_id", "left")
             .select("user_id", "cluster_id", F.col("cluster_size").cast("long"), "matched_on"))
+
+
+def near_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of customer ids in the customer export that probably belong to
+    one person (see :func:`near_duplicate_groups`)."""
+    return near_duplicate_groups(ShopExports(spark, tables_dir).customers())

@@ -376,3 +376,32 @@ def test_scratch_folders_are_dropped_only_when_made_by_the_library(spark, tmp_pa
     assert tmp_path.exists()
     storage.drop_scratch(spark, path)
     assert not storage.exists(spark, path)
+
+
+def test_near_duplicate_groups_link_spellings_not_bare_birth_dates(spark):
+    # names, emails and phones here are made up for the test
+    cols = "user_id string, name string, address string, email string, phone_number string, " \
+           "birth_date string, registration_date string, bonus_member string"
+    rows = [
+        ("u01", "Mira Koch", None, "Mira.Koch@mailor.example", "0151 111", "1990-05-01", None, None),
+        ("u02", "Ines Brand", None, "MIRAKOCH mialor.example", None, None, None, None),
+        ("u03", "Tom Ries", None, None, "+49 (151) 2345-6789", None, None, None),
+        ("u04", "T. Ries", None, None, "0049151 23456789", None, None, None),
+        ("u05", "KOCH, MIRA", None, None, None, "1990-05-01", None, None),
+        ("u06", "Mira  koch", None, None, None, "1990-05-01", None, None),
+        # no usable name: the shared birth date alone must not link these two
+        ("u07", None, None, None, None, "1900-01-01", None, None),
+        ("u08", ",,", None, None, None, "1900-01-01", None, None),
+        ("u09", "Lone Wolf", None, "lone@wolf.example", "12345678", "1970-01-01", None, None),
+        (None, "Mira Koch", None, "mira.koch@mailor.example", None, "1990-05-01", None, None),
+    ]
+    got = {r.user_id: (r.cluster_id, r.cluster_size, tuple(r.matched_on))
+           for r in identity_jobs.near_duplicate_groups(spark.createDataFrame(rows, cols)).collect()}
+    assert got == {
+        "u01": ("u01", 4, ("email", "name_birth")),
+        "u02": ("u01", 4, ("email",)),
+        "u05": ("u01", 4, ("name_birth",)),
+        "u06": ("u01", 4, ("name_birth",)),
+        "u03": ("u03", 2, ("phone",)),
+        "u04": ("u03", 2, ("phone",)),
+    }
