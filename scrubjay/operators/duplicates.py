@@ -94,7 +94,12 @@ def number_occurrences(df: DataFrame, keys: Sequence[str], order_by: Sequence[Co
     return rows.withColumn(out, F.row_number().over(w).cast("long"))
 
 
-def surplus_duplicates(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+# Largest number of rows one output task expands from a single count.
+SURPLUS_CHUNK = 100_000
+
+
+def surplus_duplicates(df: DataFrame, keys: Sequence[str], order_col: str,
+                       chunk: int = SURPLUS_CHUNK) -> DataFrame:
     """Second and later rows of each group of rows equal on ``keys`` (NULLs
     equal), in ``order_col`` order; output columns are ``keys`` and ``order_col``.
 
@@ -103,7 +108,9 @@ def surplus_duplicates(df: DataFrame, keys: Sequence[str], order_col: str) -> Da
     counts, and each count is expanded back into rows with one fewer at the
     earliest value. Rows equal on all output columns are interchangeable, so
     this equals dropping the first row of every group, and a group holding a
-    huge share of the rows is pre-counted in every task.
+    huge share of the rows is pre-counted in every task. A count above
+    ``chunk`` is cut into pieces of at most ``chunk`` rows that are spread
+    over the tasks before expanding, so no task builds one huge array.
     """
     counted = df.groupBy(*keys, order_col).agg(F.count(F.lit(1)).alias("_c"))
     first = counted.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]) \
@@ -112,9 +119,20 @@ def surplus_duplicates(df: DataFrame, keys: Sequence[str], order_col: str) -> Da
     joined = counted.join(first, cond, "inner").select(*keys, order_col, "_c", "_first")
     keep = F.when(F.col(order_col).eqNullSafe(F.col("_first")), F.col("_c") - 1) \
         .otherwise(F.col("_c"))
-    return (joined.withColumn("_keep", keep).filter(F.col("_keep") > 0)
-            .select(*keys, order_col, F.explode(F.array_repeat(F.lit(1), F.col("_keep").cast("int")))
-                    .alias("_one"))
+    kept = (joined.withColumn("_keep", keep.cast("long")).filter(F.col("_keep") > 0)
+            .select(*keys, order_col, "_keep"))
+    small = kept.filter(F.col("_keep") <= chunk)
+    pieces = F.sequence(F.lit(0).cast("long"), F.floor((F.col("_keep") - 1) / chunk).cast("long"))
+    parts = df.sparkSession.sparkContext.defaultParallelism
+    large = (kept.filter(F.col("_keep") > chunk)
+             .select(*keys, order_col, "_keep", F.explode(pieces).alias("_piece"))
+             .select(*keys, order_col,
+                     F.least(F.lit(chunk).cast("long"),
+                             F.col("_keep") - F.col("_piece") * chunk).alias("_keep"))
+             .repartition(parts))
+    return (small.unionByName(large)
+            .select(*keys, order_col,
+                    F.explode(F.array_repeat(F.lit(1), F.col("_keep").cast("int"))).alias("_one"))
             .drop("_one"))
 
 

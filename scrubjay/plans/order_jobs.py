@@ -260,6 +260,16 @@ FROM clean_orders WHERE days_to_ship < 0
 
 CLEAN_ORDERS_SQL = f"WITH {q.CLEAN_ORDERS_CTE}\nSELECT * FROM clean_orders"
 
+# Rows after the first (by loaded_at) of each group equal on the four columns.
+SURPLUS_DUPLICATES_SQL = """
+SELECT order_id, user_id, product_id, purchase_ts, loaded_at
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY order_id, user_id, product_id, purchase_ts
+        ORDER BY loaded_at NULLS LAST) AS rn
+      FROM shop_orders)
+WHERE rn > 1
+"""
+
 MISSING_PURCHASE_DATES_SQL = f"""
 SELECT user_id, order_id, purchase_ts, loaded_at FROM shop_orders WHERE {q.blank('purchase_ts')}
 """

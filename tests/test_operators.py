@@ -317,6 +317,14 @@ def test_surplus_duplicates_drop_one_row_per_group(spark):
     assert got == [("", 4), ("a", 1), ("a", 2)]
 
 
+@pytest.mark.parametrize("chunk", [1, 3, 100])
+def test_surplus_duplicates_of_large_groups_are_cut_into_pieces(spark, chunk):
+    rows = [("hot", 1)] * 11 + [("hot", 2)] * 7 + [("cold", 5)] * 2 + [(None, 9)] * 4
+    df = spark.createDataFrame(rows, "k string, t int")
+    got = sorted((r.k or "", r.t) for r in dup.surplus_duplicates(df, ["k"], "t", chunk).collect())
+    assert got == sorted([("hot", 1)] * 10 + [("hot", 2)] * 7 + [("cold", 5)] + [("", 9)] * 3)
+
+
 def test_surplus_rows_equal_the_audit_count(spark, sf001):
     surplus = order_jobs.surplus_order_duplicates(spark, sf001).count()
     audit = {(r.column_name, r.rule): r.n_violations

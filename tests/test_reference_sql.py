@@ -13,6 +13,7 @@ from tests.compare import assert_same, duck
 CASES = [
     (oj.shipped_before_purchase, oj.SHIPPED_BEFORE_PURCHASE_SQL),
     (oj.clean_orders, oj.CLEAN_ORDERS_SQL),
+    (oj.surplus_order_duplicates, oj.SURPLUS_DUPLICATES_SQL),
     (oj.find_missing_purchase_dates, oj.MISSING_PURCHASE_DATES_SQL),
     (oj.parse_purchase_dates, oj.PARSED_PURCHASE_DATES_SQL),
     (oj.parse_ship_dates, oj.PARSED_SHIP_DATES_SQL),
