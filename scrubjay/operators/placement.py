@@ -95,6 +95,8 @@ def join_split_hot(big: DataFrame, side: DataFrame, key: str, how: str = "inner"
     side_hot = side.filter(is_hot)
     if not fits_broadcast(side_hot):
         return big.join(side, key, how)
-    cold = big.filter(~is_hot | F.col(key).isNull()).join(side, key, how)
+    # the side's rows for hot keys can match only hot rows, so the cold join drops them
+    not_hot = ~is_hot | F.col(key).isNull()
+    cold = big.filter(not_hot).join(side.filter(not_hot), key, how)
     heavy = big.filter(is_hot).join(F.broadcast(side_hot), key, how)
     return cold.unionByName(heavy.select(*cold.columns))
