@@ -30,15 +30,17 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     Keys with at least ``hot_rows`` nodes, and labels found in a ``sample``
     of the labels to hold about as many, are joined map-side.
     """
-    e = edges.select(F.col(node).alias("_node"), F.col(key).alias("_key")) \
-        .filter(F.col("_node").isNotNull()).distinct()
+    # the distinct edges and the key degrees are each read several times, so
+    # they are written once instead of recomputed (each is a shuffle)
+    e = cut_lineage(edges.select(F.col(node).alias("_node"), F.col(key).alias("_key"))
+                    .filter(F.col("_node").isNotNull()).distinct())
     # A key held by one node links nothing. Only nodes with a shared key take
     # part in the rounds; every other node is a component of its own.
-    degrees = (e.filter(F.col("_key").isNotNull()).groupBy("_key")
-               .agg(F.count(F.lit(1)).alias("_deg")).filter(F.col("_deg") > 1))
+    degrees = cut_lineage(e.filter(F.col("_key").isNotNull()).groupBy("_key")
+                          .agg(F.count(F.lit(1)).alias("_deg")).filter(F.col("_deg") > 1))
     linked = cut_lineage(e.join(degrees.select("_key"), "_key", "left_semi"))
     # keys shared by very many nodes, known exactly from the degrees
-    hot_keys_exact = cut_lineage(degrees.filter(F.col("_deg") >= hot_rows).select("_key"))
+    hot_keys_exact = degrees.filter(F.col("_deg") >= hot_rows).select("_key")
     nodes = e.select("_node").distinct()
     labels, labels_dir = scratch_write(
         linked.groupBy("_node").agg(F.min("_node").alias("_label")))

@@ -15,6 +15,7 @@ from scrubjay.operators.graph import connected_components
 from scrubjay.operators.placement import HOT_KEY_ROWS, join_split_hot
 from scrubjay.plans.customers import email_clean, phone_normalized
 from scrubjay.plans.exports import ShopExports
+from scrubjay.sources.storage import scratch_table
 
 
 def _edges(customers: DataFrame, keys: dict[str, Column]) -> DataFrame:
@@ -84,7 +85,8 @@ def near_duplicate_groups(customers: DataFrame) -> DataFrame:
         "name_birth": F.when(_name_key("name").isNotNull() & ~tx.is_blank("birth_date"),
                              F.concat_ws("|", _name_key("name"), F.col("birth_date"))),
     }
-    edges = _edges(customers, keys).distinct()
+    # read by the components and again for the evidence, so written once
+    edges = scratch_table(_edges(customers, keys).distinct())
     comps = connected_components(edges, "user_id", "key", "cluster_id")
     # a key supports a link when at least two distinct ids hold it
     shared = (edges.filter(F.col("key").isNotNull()).groupBy("key")

@@ -370,8 +370,8 @@ def test_component_rounds_leave_only_their_final_labels(spark):
     got = connected_components(df).collect()
     made = set(storage.list_names(spark, scratch)) - before
     assert {r.component for r in got} == {"c000"}
-    # the linked edges, the exact hot keys and the final labels
-    assert len(made) == 3
+    # the distinct edges, the key degrees, the linked edges and the final labels
+    assert len(made) == 4
 
 
 def test_scratch_folders_are_dropped_only_when_made_by_the_library(spark, tmp_path):
