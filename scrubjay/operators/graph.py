@@ -16,7 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubjay.operators.placement import HOT_KEY_ROWS, HOT_KEY_SAMPLE, hot_keys, join_split_hot
+from scrubjay.operators.placement import (
+    HOT_KEY_ROWS,
+    HOT_KEY_SAMPLE,
+    hot_key_list,
+    hot_keys,
+    join_split_hot,
+)
 from scrubjay.sources.storage import cut_lineage, drop_scratch, scratch_write
 
 
@@ -40,7 +46,8 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
                           .agg(F.count(F.lit(1)).alias("_deg")).filter(F.col("_deg") > 1))
     linked = cut_lineage(e.join(degrees.select("_key"), "_key", "left_semi"))
     # keys shared by very many nodes, known exactly from the degrees
-    hot_keys_exact = degrees.filter(F.col("_deg") >= hot_rows).select("_key")
+    # (read once; beyond the list's bound the rounds use plain shuffle joins)
+    hot_keys_exact = hot_key_list(degrees.filter(F.col("_deg") >= hot_rows), "_key") or []
     nodes = e.select("_node").distinct()
     labels, labels_dir = scratch_write(
         linked.groupBy("_node").agg(F.min("_node").alias("_label")))

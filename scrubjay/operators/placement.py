@@ -75,11 +75,12 @@ def hot_key_list(hot: DataFrame, key: str, max_keys: int = MAX_HOT_KEYS) -> list
 
 
 def join_split_hot(big: DataFrame, side: DataFrame, key: str, how: str = "inner",
-                   hot: DataFrame | None = None) -> DataFrame:
+                   hot: DataFrame | list | None = None) -> DataFrame:
     """``big.join(side, key, how)`` with the rows of hot keys kept off the shuffle.
 
-    ``hot`` lists the hot keys (found with :func:`hot_keys` on ``big`` when
-    not given). When there are none, or when the hot keys or the side's rows
+    ``hot`` lists the hot keys, as a frame or as a list already read with
+    :func:`hot_key_list` (found with :func:`hot_keys` on ``big`` when not
+    given). When there are none, or when the hot keys or the side's rows
     for them are too many to broadcast, this is the plain join. Otherwise the
     rows of ``big`` under hot keys join a broadcast copy of the side's rows
     for those keys inside the tasks that read them, and the other rows use
@@ -88,7 +89,10 @@ def join_split_hot(big: DataFrame, side: DataFrame, key: str, how: str = "inner"
     """
     if how not in _SPLIT_JOINS:
         raise ValueError(f"cannot split a {how} join around hot keys")
-    keys = hot_key_list(hot_keys(big, key) if hot is None else hot, key)
+    if isinstance(hot, list):
+        keys = hot
+    else:
+        keys = hot_key_list(hot_keys(big, key) if hot is None else hot, key)
     if not keys:
         return big.join(side, key, how)
     is_hot = F.col(key).isin(keys)
