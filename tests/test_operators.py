@@ -413,3 +413,10 @@ def test_near_duplicate_groups_link_spellings_not_bare_birth_dates(spark):
         "u03": ("u03", 2, ("phone",)),
         "u04": ("u03", 2, ("phone",)),
     }
+
+
+def test_hot_key_list_is_bounded_and_skips_nulls(spark):
+    df = spark.createDataFrame([("a",), ("b",), ("b",), (None,), ("c",)], "k string")
+    assert sorted(placement.hot_key_list(df, "k", max_keys=3)) == ["a", "b", "c"]
+    assert placement.hot_key_list(df, "k", max_keys=2) is None
+    assert placement.hot_key_list(df.filter("k is null"), "k") == []
