@@ -79,3 +79,41 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     return (nodes.join(labels, "_node", "left")
             .select(F.col("_node").alias(node),
                     F.coalesce("_label", "_node").alias(label)))
+
+
+def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``(node, component)`` for every node of the undirected ``links`` between numbers;
+    ``component`` is the smallest node that it is connected to.
+
+    Alternates two steps until nothing changes: every node hands its larger
+    neighbours, then its smaller ones, over to the smallest of all. The number of
+    links never grows and the number of rounds is logarithmic in practice, for long
+    chains too. Each round is written to the shared work folder.
+    """
+    def smallest(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("u").agg(F.min("v").alias("m"))
+
+    def state(pairs: DataFrame) -> tuple:
+        return tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+    spark = links.sparkSession
+    stars, folder = scratch_write(
+        links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+        .filter(F.col("u") != F.col("v")).distinct())
+    before = state(stars)
+    while True:
+        both = stars.union(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        larger = (both.join(smallest(both), "u").filter(F.col("v") > F.col("u"))
+                  .select(F.col("v").alias("u"), F.least("m", "u").alias("v")).distinct())
+        low = smallest(larger)
+        smaller = (larger.join(low, "u").filter(F.col("v") != F.col("m"))
+                   .select(F.col("v").alias("u"), F.col("m").alias("v")))
+        stars, written = scratch_write(low.select("u", F.col("m").alias("v"))
+                                       .union(smaller).distinct())
+        drop_scratch(spark, folder)
+        folder, after = written, state(stars)
+        if after == before:
+            break
+        before = after
+    roots = stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)

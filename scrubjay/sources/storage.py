@@ -2,9 +2,9 @@
 
 Jobs write under one shared work folder: the session's ``spark.checkpoint.dir``
 (the cluster's shared storage), unless the runtime setting ``scrubjay.work.dir``
-points a session at another shared folder. Only when neither is set does the
-library fall back to a folder under ``spark.sql.warehouse.dir`` and register
-it as the checkpoint folder.
+points a session at another shared folder. With neither set, a session on one
+machine uses a folder under ``spark.sql.warehouse.dir`` and registers it as the
+checkpoint folder; on a cluster the job stops and asks for the setting.
 
 Writes never append to, and never delete, an existing table. Each write goes
 to a fresh version folder and becomes visible through a small commit marker
@@ -16,6 +16,7 @@ replaces its output instead of duplicating it.
 from __future__ import annotations
 
 import hashlib
+import re
 import time
 import uuid
 
@@ -38,6 +39,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_scrubjay_checkpoints"
     root = root.rstrip("/")
@@ -160,6 +163,11 @@ def _scratch_dir(spark: SparkSession) -> str:
     return f"{work_root(spark)}/scrubjay/_scratch"
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder that nothing has used yet, under the work folder."""
+    return f"{work_root(spark)}/scrubjay/{name}/{_new_version_name()}"
+
+
 def scratch_write(df: DataFrame) -> tuple[DataFrame, str]:
     """Write ``df`` to a fresh folder under the work folder; return it read
     back together with that folder, so the caller can drop it once done."""
