@@ -135,10 +135,30 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
     fingerprint that names its group, and the smallest id in the group."""
     printed = scratch_table(docs.select(F.col(doc_id).alias("doc_id"),
                                         fingerprint(F.col(text), shingle_words).alias("print")))
+    return printed.join(print_groups(printed, radius), "print")
+
+
+def one_per_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4,
+                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` with one row of each group left: that with the smallest id."""
+    printed = scratch_table(docs.select(
+        F.struct("*").alias("row"), F.col(doc_id).alias("doc_id"),
+        F.monotonically_increasing_id().alias("number"),
+        fingerprint(F.col(text), shingle_words).alias("print")))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number")).alias("first")
+    # per fingerprint first, so that a group's copies are spread over the tasks
+    kept = (printed.groupBy("print").agg(first)
+            .join(print_groups(printed.select("doc_id", "print"), radius), "print")
+            .groupBy("group").agg(F.min("first").alias("first"))
+            .select(F.col("first.number").alias("number")))
+    return printed.join(kept, "number", "left_semi").select("row.*")
+
+
+def print_groups(printed: DataFrame, radius: int) -> DataFrame:
+    """``(print, group, component_id)`` of the distinct fingerprints in ``printed``."""
     first = scratch_table(printed.groupBy("print").agg(F.min("doc_id").alias("first_id")))
     groups = link_components(similar_links(first.select("print"), radius), "a", "b")
     member = (first.join(groups.withColumnRenamed("node", "print"), "print", "left")
               .withColumn("group", F.coalesce("component", "print")))
     smallest = member.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    named = member.join(smallest, "group").select("print", "group", "component_id")
-    return printed.join(named, "print")
+    return member.join(smallest, "group").select("print", "group", "component_id")

@@ -10,7 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubjay.llm import lm_score, near_duplicates, secret_scan, warc
+from scrubjay.llm import (
+    chat,
+    decontamination,
+    language,
+    lm_score,
+    near_duplicates,
+    packing,
+    secret_scan,
+    toxicity,
+    vector_graph,
+    warc,
+)
 from scrubjay.sources.storage import new_folder
 
 
@@ -29,6 +40,16 @@ def _vocabulary(name: str) -> bytes:
         return file.read()
 
 
+def document_tokens() -> Column:
+    """Tokens of a document's text under a public multilingual vocabulary."""
+    return packing.token_count(F.col("text"), _vocabulary("byte_bpe_multi_50k.tiktoken"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth one."""
+    return vector_graph.nearest(_read(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets in every document: counts and a digest of the three general kinds, and
     the spans of all kinds."""
@@ -43,6 +64,20 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The likeliest language of every document, and whether it has one."""
+    found = language.identify(_read(spark, sf_dir, "documents"), keep=("doc_id",))
+    return found.select("row.doc_id", "language", "confidence",
+                        (F.col("language") != language.UNKNOWN).alias("accepted"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its best place there."""
+    found = decontamination.benchmark_matches(F.col("text"), _read(spark, sf_dir, "benchmark"))
+    return (_read(spark, sf_dir, "documents").select("doc_id", F.explode(found).alias("match"))
+            .select("doc_id", "match.*"))
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = near_duplicates.near_duplicate_groups(_read(spark, sf_dir, "documents"))
@@ -50,6 +85,20 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The place of every document's token sequences in training batches."""
+    return packing.pack(_read(spark, sf_dir, "documents"), document_tokens())
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs, held_out = _read(spark, sf_dir, "documents"), _fold("doc_id", 4) == 2
+    labels = _read(spark, sf_dir, "labels").filter(~held_out)
+    scored = docs.select("doc_id", toxicity.score_toxicity(docs, labels).alias("score"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page after a round trip through WARC archives: how it is stored and what its
     payload is."""
@@ -59,6 +108,11 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "record_type", F.col("refers_to").cast("bigint").alias("refers_to"))
 
 
+def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every chat with its roles repaired, rendered for training."""
+    return chat.format_chats(_read(spark, sf_dir, "conversations"))
+
+
 def document_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
     """log10 probability of every document, learned from six sevenths of them."""
     held_out = _fold("doc_id", 7) == 2
