@@ -17,14 +17,12 @@ item that occurs several times in a document is reported once, at its best place
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -37,17 +35,33 @@ RADIUS = 15
 BLOCKS, BLOCK_BITS = 4, 16
 #: Benchmark items that tasks hold at once; more are taken in further passes.
 ITEMS_AT_ONCE = 5000
+#: Which code points are letters or digits; all from the last on are taken for letters.
+WORD_SIGN = np.array([chr(c).isalnum() for c in range(0x3100)] + [True])
+STIR = np.uint64(0x9E3779B97F4A7C15)
 MATCHES = "array<struct<item_id:bigint,similarity:double,first_word:int,n_words:int>>"
 
 
+def word_numbers(text: str | None) -> np.ndarray:
+    """A number for each word (run of letters and digits), by its letters and their places."""
+    codes = np.frombuffer(f" {text or ''} ".lower().encode("utf-32-le", "surrogatepass"), "<u4")
+    part = WORD_SIGN[np.minimum(codes, len(WORD_SIGN) - 1)]
+    letters = np.nonzero(part)[0]
+    first = np.nonzero(part[letters] & ~part[letters - 1])[0]
+    if not len(first):
+        return np.empty(0, dtype="u8")
+    place = letters - np.repeat(letters[first], np.diff(np.append(first, len(letters))))
+    mixed = (codes[letters].astype("u8") + (place.astype("u8") << np.uint64(32))) * STIR
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * STIR
+    return np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), first)
+
+
 def shingles(text: str | None) -> np.ndarray:
     """A number for each run of ``SHINGLE`` words, in order."""
-    digest = xxhash.xxh64_intdigest
-    words = np.array([digest(w) for w in re.findall(r"\w+", (text or "").lower())], dtype="u8")
+    words = word_numbers(text)
     count = max(0, len(words) - SHINGLE + 1)
     mixed = np.zeros(count, dtype="u8")
     for k in range(SHINGLE):
-        mixed = (mixed ^ words[k:k + count]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ words[k:k + count]) * STIR
         mixed ^= mixed >> np.uint64(32)
     return mixed
 
@@ -61,19 +75,28 @@ def fingerprints(found: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
     return np.packbits(inside * 2 > length, axis=1).view(">u2").astype(np.int64)
 
 
+def _among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    at = np.searchsorted(ascending, values)
+    return ascending[np.minimum(at, len(ascending) - 1)] == values if len(ascending) else \
+        np.zeros(len(values), dtype=bool)
+
+
 class Benchmark:
     """Items with an index of their fingerprints by block."""
 
     def __init__(self, items: list[tuple[int, str]]):
         made = [(key, shingles(text)) for key, text in items]
         self.items = [(key, s, Counter(s.tolist())) for key, s in made if len(s)]
-        self.lengths = sorted({len(s) for _, s, _ in self.items})
         self.length = np.array([len(s) for _, s, _ in self.items], dtype=np.int64)
-        every = np.unique(np.concatenate([s for _, s, _ in self.items] or [np.empty(0, "u8")]))
-        self.shingles = every
+        of_length: dict[int, list] = {}
+        for _, found, _ in self.items:
+            of_length.setdefault(len(found), []).append(found)
+        self.by_length = {n: np.unique(np.concatenate(some))
+                          for n, some in sorted(of_length.items())}
+        self.shingles = np.unique(np.concatenate([*self.by_length.values(), np.empty(0, "u8")]))
         # most words of a document are ruled out by the first 20 bits of their shingle
         self.known = np.zeros(1 << 20, dtype=bool)
-        self.known[(every >> np.uint64(44)).astype(np.int64)] = True
+        self.known[(self.shingles >> np.uint64(44)).astype(np.int64)] = True
         if self.items:
             self.prints = np.vstack([fingerprints(s, np.zeros(1, np.int64), len(s))
                                      for _, s, _ in self.items])
@@ -86,41 +109,42 @@ class Benchmark:
                                for some in combinations(range(BLOCK_BITS), n)], dtype=np.int64)
 
     def shared(self, found: np.ndarray) -> np.ndarray:
-        """Which of a document's shingles occur in the benchmark."""
-        hit = self.known[(found >> np.uint64(44)).astype(np.int64)]
-        hit[hit] = np.isin(found[hit], self.shingles)
-        return hit
-
-    def near(self, prints: np.ndarray) -> set[tuple[int, int]]:
-        """``(window, item)`` pairs that differ in at most ``RADIUS`` bits."""
-        pairs = set()
+        """Places of a document's shingles that occur in the benchmark."""
+        places = np.nonzero(self.known[(found >> np.uint64(44)).astype(np.int64)])[0]
+        return places[_among(found[places], self.shingles)]
+
+    def near(self, prints: np.ndarray, length: int) -> np.ndarray:
+        """``(window, item)`` pairs of the items with ``length`` shingles that differ in at
+        most ``RADIUS`` bits."""
+        pairs = []
         for block in range(BLOCKS):
             values = prints[:, block, None] ^ self.flips
-            begin, end = self.begin[block][values], self.begin[block][values + 1]
-            for window, flip in zip(*np.nonzero(end > begin)):
-                for item in self.order[begin[window, flip]:end[window, flip], block]:
-                    if np.bitwise_count(prints[window] ^ self.prints[item]).sum() <= RADIUS:
-                        pairs.add((int(window), int(item)))
-        return pairs
+            begin = self.begin[block][values].ravel()
+            count = self.begin[block][values + 1].ravel() - begin
+            entry = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+            pairs.append(np.stack([np.repeat(np.arange(len(count)) // len(self.flips), count),
+                                   self.order[entry, block]], axis=1))
+        pairs = np.unique(np.concatenate(pairs), axis=0)
+        pairs = pairs[self.length[pairs[:, 1]] == length]
+        apart = np.bitwise_count(prints[pairs[:, 0]] ^ self.prints[pairs[:, 1]]).sum(axis=1)
+        return pairs[apart <= RADIUS]
 
     def matches(self, text: str | None) -> list[dict]:
         found = shingles(text)
-        if not len(found) or not self.items:
-            return []
-        hits = np.concatenate([[0], np.cumsum(self.shared(found))])
+        places = self.shared(found)
         best: dict[int, tuple] = {}
-        if not hits[-1]:
-            return []
-        for length in self.lengths:
-            if length > len(found):
-                break
+        for length, own in self.by_length.items() if len(places) else ():
             # similarity s of two windows of n shingles needs 2ns/(1+s) of them in common
             least = 2 * length * SIMILARITY / (1 + SIMILARITY) - 1e-9
-            starts = np.nonzero(hits[length:] - hits[:-length] >= least)[0]
+            hits = places[_among(found[places], own)]
+            if len(hits) < least or length > len(found):
+                continue
+            before = np.zeros(len(found) + 1, dtype=np.int64)
+            before[hits + 1] = 1
+            before = np.cumsum(before)
+            starts = np.nonzero(before[length:] - before[:-length] >= least)[0]
             for some in np.array_split(starts, len(starts) // 256 + 1) if len(starts) else []:
-                for window, item in self.near(fingerprints(found, some, length)):
-                    if self.length[item] != length:
-                        continue
+                for window, item in self.near(fingerprints(found, some, length), length):
                     key, _, counts = self.items[item]
                     start = int(some[window])
                     here = Counter(found[start:start + length].tolist())
