@@ -10,7 +10,7 @@ The regression is fitted to at most ``MAX_LABELLED`` labelled documents, picked
 hash of their id; scores use the text alone.
 
 Defined results: NULL and empty texts get the score of a document without any telling
-word; repeated rows get equal scores; without labels of both kinds every score is 0.
+word; repeated rows get equal scores; without labels of both kinds every score is next to 0.
 """
 
 from __future__ import annotations
