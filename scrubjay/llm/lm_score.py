@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubjay.sources.storage import scratch_table
@@ -146,7 +146,12 @@ def score_documents(docs: DataFrame, training: Column, model: bytes, doc_id: str
         counts.mapInPandas(cut, "word binary, count bigint, lattice double")
         .select("word", (F.col("count") > 0).alias("known"), "count",
                 F.log10(F.col("count") + 1).alias("base"), "lattice"))
-    top = words.orderBy(F.desc("count"), "word").limit(frequent).toPandas()
+    # the least count that no more than `frequent` words reach
+    reach = F.sum("words").over(Window.orderBy(F.desc("count")))
+    least = (words.groupBy("count").agg(F.count(F.lit(1)).alias("words"))
+             .select("count", reach.alias("reach")).filter(F.col("reach") <= frequent)
+             .agg(F.min("count")).first()[0])
+    top = words.filter(F.col("count") >= F.lit(least)).drop("count").toPandas()
     common = spark.sparkContext.broadcast(dict(zip(
         map(bytes, top["word"]), zip(top["known"].tolist(), top["base"], top["lattice"]))))
 

@@ -334,7 +334,8 @@ def test_lattice_sums_all_cuts():
     def total(rest):
         if not rest:
             return 1.0
-        ways = sum(pieces[rest[:n]] * total(rest[n:]) for n in range(1, 4) if rest[:n] in pieces)
+        ways = sum(pieces[rest[:n]] * total(rest[n:]) for n in range(1, min(3, len(rest)) + 1)
+                       if rest[:n] in pieces)
         return ways or math.prod([0.001] * len(rest[0].encode())) * total(rest[1:])
     for word in ("a", "abab", "abéba", ""):
         assert lm_score.log_probability(word, pieces, 3) == pytest.approx(math.log10(total("▁" + word)))
