@@ -1,14 +1,8 @@
 """Connected components of records linked through shared keys.
 
-Records and keys form a bipartite graph given as ``(node, key)`` edges. Every
-node starts with its own id as label; each round takes the smallest label per
-key, then the smallest label over a node's keys, and finally jumps each label
-to its own label's label, which roughly halves long chains per round. Rounds
-repeat until no label changes. Each round is a few shuffles of the edge list;
-each round's labels are written to the shared work folder and read back, so
-a lost executor only costs the current round. Keys shared by very many nodes and labels held by a
-giant component are joined map-side (see :mod:`scrubjay.operators.placement`),
-so neither lands in one task.
+Records and keys form a bipartite graph given as ``(node, key)`` edges. Nodes are
+numbered once in their own order, each key links its nodes to the smallest of them,
+and the rounds run on those numbers alone (see :func:`link_components`).
 """
 
 from __future__ import annotations
@@ -16,69 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubjay.operators.placement import (
-    HOT_KEY_ROWS,
-    HOT_KEY_SAMPLE,
-    hot_key_list,
-    hot_keys,
-    join_split_hot,
-)
-from scrubjay.sources.storage import cut_lineage, drop_scratch, scratch_write
+from scrubjay.sources.storage import drop_scratch, scratch_table, scratch_write
 
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
-                         label: str = "component", hot_rows: int = HOT_KEY_ROWS,
-                         sample: float = HOT_KEY_SAMPLE) -> DataFrame:
+                         label: str = "component") -> DataFrame:
     """``(node, component)`` for every node with an edge; ``component`` is the
     smallest node id of its component (by the ordering of the node type).
 
     Edges with a NULL key link nothing but keep their node in the output.
-    Keys with at least ``hot_rows`` nodes, and labels found in a ``sample``
-    of the labels to hold about as many, are joined map-side.
     """
-    # the distinct edges and the key degrees are each read several times, so
-    # they are written once instead of recomputed (each is a shuffle)
-    e = cut_lineage(edges.select(F.col(node).alias("_node"), F.col(key).alias("_key"))
-                    .filter(F.col("_node").isNotNull()).distinct())
-    # A key held by one node links nothing. Only nodes with a shared key take
-    # part in the rounds; every other node is a component of its own.
-    degrees = cut_lineage(e.filter(F.col("_key").isNotNull()).groupBy("_key")
-                          .agg(F.count(F.lit(1)).alias("_deg")).filter(F.col("_deg") > 1))
-    linked = cut_lineage(e.join(degrees.select("_key"), "_key", "left_semi"))
-    # keys shared by very many nodes, known exactly from the degrees
-    # (read once; beyond the list's bound the rounds use plain shuffle joins)
-    hot_keys_exact = hot_key_list(degrees.filter(F.col("_deg") >= hot_rows), "_key") or []
-    nodes = e.select("_node").distinct()
-    labels, labels_dir = scratch_write(
-        linked.groupBy("_node").agg(F.min("_node").alias("_label")))
-    spark = edges.sparkSession
-    while True:
-        key_min = (linked.join(labels, "_node").groupBy("_key")
-                   .agg(F.min("_label").alias("_kmin")))
-        via_keys = (join_split_hot(linked, key_min, "_key", "inner", hot=hot_keys_exact)
-                    .groupBy("_node").agg(F.min("_kmin").alias("_new")))
-        stepped = (labels.join(via_keys, "_node", "left")
-                   .select("_node", F.least("_label", F.coalesce("_new", "_label"))
-                           .alias("_step"), F.col("_label").alias("_old")))
-        # jump: adopt the label currently held by one's label; a label held by
-        # very many nodes (a giant component) is looked up map-side
-        hop = stepped.select(F.col("_node").alias("_step"), F.col("_step").alias("_hop"))
-        big_labels = hot_keys(labels.select(F.col("_label").alias("_step")), "_step",
-                              min_rows=hot_rows, fraction=sample)
-        new_labels = (join_split_hot(stepped, hop, "_step", "left", hot=big_labels)
-                      .select("_node", F.least("_step", F.coalesce("_hop", "_step"))
-                              .alias("_label"), "_old"))
-        new_labels, new_dir = scratch_write(new_labels)
-        # the new round is written, so the previous round's labels are no longer read
-        drop_scratch(spark, labels_dir)
-        labels_dir = new_dir
-        changed = new_labels.filter(F.col("_label") != F.col("_old")).limit(1).count()
-        labels = new_labels.select("_node", "_label")
-        if changed == 0:
-            break
-    return (nodes.join(labels, "_node", "left")
-            .select(F.col("_node").alias(node),
-                    F.coalesce("_label", "_node").alias(label)))
+    e = edges.select(F.col(node).alias("_node"), F.col(key).alias("_key")) \
+        .filter(F.col("_node").isNotNull()).distinct()
+    # a sorted table's row ids grow with its order, so the smallest number is the smallest id
+    numbered = scratch_table(e.select("_node").distinct().sort("_node")
+                             .withColumn("_number", F.monotonically_increasing_id()))
+    keyed = e.filter(F.col("_key").isNotNull()).join(numbered, "_node").select("_key", "_number")
+    smallest = keyed.groupBy("_key").agg(F.min("_number").alias("_first"))
+    components = link_components(keyed.join(smallest, "_key"), "_number", "_first")
+    first = components.select(F.col("node").alias("_number"), F.col("component").alias("_first"))
+    named = numbered.select(F.col("_number").alias("_first"), F.col("_node").alias("_name"))
+    return (numbered.join(first, "_number", "left")
+            .withColumn("_first", F.coalesce("_first", "_number")).join(named, "_first")
+            .select(F.col("_node").alias(node), F.col("_name").alias(label)))
 
 
 def link_components(links: DataFrame, a: str, b: str) -> DataFrame:

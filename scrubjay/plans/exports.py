@@ -18,7 +18,6 @@ from scrubjay.sources.tables import (
     ORDERS,
     REGIONS,
     read_table,
-    spread_small_scan,
 )
 
 log = logging.getLogger("scrubjay")
@@ -32,10 +31,10 @@ class ShopExports:
         self.tables_dir = tables_dir
 
     def orders(self) -> DataFrame:
-        return spread_small_scan(read_table(self.spark, self.tables_dir, ORDERS))
+        return read_table(self.spark, self.tables_dir, ORDERS)
 
     def customers(self) -> DataFrame:
-        return spread_small_scan(read_table(self.spark, self.tables_dir, CUSTOMERS))
+        return read_table(self.spark, self.tables_dir, CUSTOMERS)
 
     def regions(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, REGIONS)
@@ -56,19 +55,22 @@ def as_of(value: str | None) -> Column:
 
 def write_checked(df: DataFrame, table_dir: str, table_name: str, keys: list[str] | None,
                   expected_rows: DataFrame | None = None) -> DataFrame:
-    """Write a cleaned table as a new version, then check it.
+    """Write a cleaned table as a new version that passed its checks.
 
     * ``keys``: the primary key check is written beside the table
       (``<table_dir>_key_check``) and its violations are logged.
     * ``expected_rows``: the written row count must equal this frame's count,
-      otherwise the job fails instead of publishing a wrong table.
+      otherwise the job fails and readers keep seeing the version before.
     """
     spark = df.sparkSession
-    written = storage.write_and_read(df, table_dir)
-    if expected_rows is not None:
+
+    def same_count(written: DataFrame) -> None:
         got, want = written.count(), expected_rows.count()
         if got != want:
             raise RuntimeError(f"{table_name}: wrote {got} rows, input has {want}")
+
+    written = spark.read.parquet(storage.write_table(
+        df, table_dir, check=None if expected_rows is None else same_count))
     if keys:
         report = storage.write_and_read(check_primary_key(written, keys),
                                         f"{table_dir}_key_check")

@@ -17,6 +17,9 @@ from scrubjay.plans.customers import email_clean, phone_normalized
 from scrubjay.plans.exports import ShopExports
 from scrubjay.sources.storage import scratch_table
 
+#: Placeholder that the export carries for customers without a birth date.
+UNKNOWN_BIRTH = "1900-01-01"
+
 
 def _edges(customers: DataFrame, keys: dict[str, Column]) -> DataFrame:
     """``(user_id, key)`` pairs; each key is tagged with its kind so that an
@@ -62,28 +65,37 @@ def _phone_tail(c: str = "phone_number", digits: int = 8) -> Column:
     return F.when(F.length(only) >= digits, F.substring(only, -digits, digits))
 
 
-def _name_key(c: str = "name") -> Column:
-    """Name letters in lower case, sorted word by word, so ``Koch, Mira`` and
-    ``MIRA KOCH`` agree."""
+def _name_words(c: str = "name") -> Column:
+    """Words of a name in lower case and alphabetical order, so ``Koch, Mira`` and
+    ``MIRA KOCH`` agree; NULL without any letter."""
     words = F.split(F.trim(F.regexp_replace(F.lower(F.col(c)), "[^\\p{L}]+", " ")), " ")
-    return F.nullif(F.array_join(F.array_sort(words), " "), F.lit(""))
+    return F.when(F.col(c).rlike("\\p{L}"), F.array_sort(words))
+
+
+def _joined(words: Column, part) -> Column:
+    return F.array_join(F.array_sort(F.transform(words, part)), " ")
 
 
 def near_duplicate_groups(customers: DataFrame) -> DataFrame:
     """Customer ids that probably belong to the same person.
 
     Ids are linked when they share a repaired email (compared on letters and
-    digits only), the last eight digits of the phone, or the same name words
-    together with the same raw birth date. One row per id in a group of two
-    or more ids: user_id, cluster_id (smallest id of the group), cluster_size
-    and the kinds of evidence that link the id to others.
+    digits only); the last eight digits of the phone and the initials of the
+    name; or the birth date and a name that sounds alike, which bridges typing
+    errors. The date that stands for an unknown birthday counts as none. One
+    row per id in a group of two or more ids: user_id, cluster_id (smallest id
+    of the group), cluster_size and the kinds of evidence that link the id to
+    others.
     """
+    name = _name_words("name")
+    born = F.when(~tx.is_blank("birth_date") & (F.trim("birth_date") != UNKNOWN_BIRTH),
+                  F.trim("birth_date"))
+    both = lambda a, b: F.when(a.isNotNull() & b.isNotNull(), F.concat_ws("|", a, b))
     keys = {
         "email": _fuzzy_email("email"),
-        "phone": _phone_tail("phone_number"),
-        # both parts must be present: a birth date alone links strangers
-        "name_birth": F.when(_name_key("name").isNotNull() & ~tx.is_blank("birth_date"),
-                             F.concat_ws("|", _name_key("name"), F.col("birth_date"))),
+        # one field alone links strangers, the more of them the larger the table
+        "phone": both(_phone_tail("phone_number"), _joined(name, lambda w: F.substring(w, 1, 1))),
+        "name_birth": both(born, _joined(name, F.soundex)),
     }
     # read by the components and again for the evidence, so written once
     edges = scratch_table(_edges(customers, keys).distinct())

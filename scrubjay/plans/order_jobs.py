@@ -232,10 +232,15 @@ def frequent_accounts(spark: SparkSession, tables_dir: str, column: str = "user_
 
 def sample_for_review(spark: SparkSession, tables_dir: str, fraction: float = 0.001,
                       seed: int = 7) -> DataFrame:
-    """Bernoulli sample of raw orders; same input and seed give the same rows."""
+    """Independent draw of raw orders; same input and seed give the same rows.
+
+    A row's place in its file decides, so neither the cluster nor the way the
+    scan is split changes the sample, and equal rows are drawn independently.
+    """
     o = ShopExports(spark, tables_dir).orders()
-    return o.select("user_id", "order_id", "purchase_ts", "usd_price", "loaded_at") \
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
+    drawn = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)),
+                   F.lit(2 ** 53)) < F.lit(int(fraction * 2 ** 53))
+    return o.filter(drawn).select("user_id", "order_id", "purchase_ts", "usd_price", "loaded_at")
 
 
 def attach_dialling_code(spark: SparkSession, tables_dir: str) -> DataFrame:

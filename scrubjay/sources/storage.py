@@ -19,6 +19,7 @@ import hashlib
 import re
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,11 +91,13 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir}/v={committed[-1]}"
 
 
-def write_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
+def write_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
+                check: Callable[[DataFrame], None] | None = None) -> str:
     """Write ``df`` as a new committed version of the table at ``table_dir``.
 
     Returns the version path. The data lands before the commit marker, so a
-    stop during the write leaves the previous version visible.
+    stop during the write, or an error that ``check`` raises on the written
+    rows, leaves the previous version visible.
     """
     spark = df.sparkSession
     version = _new_version_name()
@@ -103,6 +106,8 @@ def write_table(df: DataFrame, table_dir: str, partition_by: list[str] | None =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if check:
+        check(spark.read.parquet(path))
     _mark_committed(spark, table_dir, version)
     return path
 

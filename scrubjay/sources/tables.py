@@ -99,17 +99,3 @@ def read_order_stream(spark: SparkSession, tables_dir: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_source_path(table_path(tables_dir, ORDERS)))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A table stored as one small file with a single row group is read by one
-    task, which leaves the per-row parsing to one core. Such a scan is
-    redistributed round-robin over ``defaultParallelism`` tasks; a scan of a
-    large table already has at least that many splits and is left as is.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -18,7 +18,7 @@ from scrubjay.operators.graph import connected_components
 from scrubjay.operators.integrity import check_foreign_key, check_primary_key, orphan_keys
 from scrubjay.operators.rules import count_violations
 from scrubjay.plans import identity_jobs, order_jobs, profile_jobs, quality
-from scrubjay.plans.exports import ShopExports
+from scrubjay.plans.exports import ShopExports, write_checked
 from scrubjay.sources import storage
 
 
@@ -347,7 +347,7 @@ def test_split_join_equals_the_plain_join(spark, how):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
-def test_components_are_the_same_when_every_key_counts_as_hot(spark):
+def test_components_of_a_star_chains_and_single_nodes(spark):
     rng = random.Random(8)
     # one star holding most nodes, a few chains and singletons
     edges = [(f"n{i:03d}", "shared") for i in range(120)]
@@ -355,9 +355,8 @@ def test_components_are_the_same_when_every_key_counts_as_hot(spark):
     edges += [(f"s{i}", None) for i in range(5)]
     edges += [(f"c{rng.randrange(40):03d}", f"link{rng.randrange(20)}") for _ in range(15)]
     df = spark.createDataFrame(edges, "node string, key string")
-    plain = connected_components(df)
-    forced = connected_components(df, hot_rows=2, sample=1.0)
-    assert sorted(map(tuple, forced.collect())) == sorted(map(tuple, plain.collect()))
+    assert {r.node: r.component for r in connected_components(df).collect()} \
+        == _brute_components(edges)
 
 
 def test_component_rounds_leave_only_their_final_labels(spark):
@@ -370,8 +369,8 @@ def test_component_rounds_leave_only_their_final_labels(spark):
     got = connected_components(df).collect()
     made = set(storage.list_names(spark, scratch)) - before
     assert {r.component for r in got} == {"c000"}
-    # the distinct edges, the key degrees, the linked edges and the final labels
-    assert len(made) == 4
+    # the numbered nodes and the last round's links
+    assert len(made) == 2
 
 
 def test_scratch_folders_are_dropped_only_when_made_by_the_library(spark, tmp_path):
@@ -420,3 +419,45 @@ def test_hot_key_list_is_bounded_and_skips_nulls(spark):
     assert sorted(placement.hot_key_list(df, "k", max_keys=3)) == ["a", "b", "c"]
     assert placement.hot_key_list(df, "k", max_keys=2) is None
     assert placement.hot_key_list(df.filter("k is null"), "k") == []
+
+
+def test_review_sample_does_not_depend_on_how_the_scan_is_split(spark, sf001):
+    draw = lambda: sorted(map(str, order_jobs.sample_for_review(spark, sf001, 0.01).collect()))
+    whole = draw()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert draw() == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    rows = order_jobs.ShopExports(spark, sf001).orders().count()
+    assert abs(len(whole) - 0.01 * rows) <= 4 * (rows * 0.01 * 0.99) ** 0.5 + 1
+
+
+def test_simple_checks_read_and_filter_without_an_exchange(spark, sf001):
+    plan = order_jobs.find_missing_purchase_dates(spark, sf001)._jdf.queryExecution()
+    assert "Exchange" not in plan.executedPlan().toString()
+
+
+def test_a_table_with_missing_rows_is_not_published(spark, tmp_path):
+    table = str(tmp_path / "table")
+    write_checked(spark.range(3), table, "numbers", None, spark.range(3))
+    with pytest.raises(RuntimeError):
+        write_checked(spark.range(2), table, "numbers", None, spark.range(3))
+    assert storage.read_latest(spark, table).count() == 3
+
+
+def test_customers_are_linked_by_two_agreeing_fields(spark):
+    # made-up people
+    rows = [("a1", "Mira Koch", None, "+49 30 5550 1234", "1980-02-03"),
+            ("a2", "KOCH, Mira", None, "030 5550 1234", None),            # same phone and initials
+            ("b1", "Jan Roth", None, "+1 212 5550 1234", "1991-05-06"),   # stranger, same tail
+            ("c1", "Lena Vogel", None, None, "1900-01-01"),
+            ("c2", "Lena Vogel", None, None, "1900-01-01"),               # unknown birthdays
+            ("d1", "Peter Schmidt", None, None, "1975-07-08"),
+            ("d2", "Peter Schmitt", None, None, "1975-07-08"),            # one letter off
+            ("e1", None, None, None, None), ("e2", "", "", "", "")]
+    cols = "user_id string, name string, email string, phone_number string, birth_date string"
+    groups = {r.user_id: r.cluster_id for r in identity_jobs.near_duplicate_groups(
+        spark.createDataFrame(rows, cols)).collect()}
+    assert groups == {"a1": "a1", "a2": "a1", "d1": "d1", "d2": "d1"}
