@@ -54,7 +54,7 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets in every document: counts and a digest of the three general kinds, and
     the spans of all kinds."""
     found = secret_scan.find_secrets(_read(spark, sf_dir, "documents"),
-                                     new_folder(spark, "secret_ledger"))
+                                     new_folder(spark, "secret_ledger"), keep=("doc_id",))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
     listed = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

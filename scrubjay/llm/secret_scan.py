@@ -123,9 +123,9 @@ def scan_unseen(versions: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] =
 
 
 def find_secrets(versions: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RULES,
-                 text: str = "text") -> DataFrame:
-    """``(row, spans)`` for every row of ``versions``: the row itself and the secrets in
-    its text by start, then by the order of ``rules``. Brings the ledger up to date first."""
+                 text: str = "text", keep: tuple[str, ...] = ("*",)) -> DataFrame:
+    """``(row, spans)`` for every row of ``versions``: its columns in ``keep`` and the secrets
+    in its text by start, then by the order of ``rules``. Brings the ledger up to date first."""
     scan_unseen(versions, ledger_dir, rules, text)
     current = F.array(*[F.lit(r.key) for r in rules])
     found = (versions.sparkSession.read.parquet(ledger_dir)
@@ -137,7 +137,7 @@ def find_secrets(versions: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] =
              .groupBy("blob")
              .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans"))))
                   .alias("spans")))
-    return (versions.select(F.struct("*").alias("row"), _address(text).alias("blob"))
+    return (versions.select(F.struct(*keep).alias("row"), _address(text).alias("blob"))
             .join(found, "blob", "left")
             .select("row", F.coalesce("spans", F.array().cast(SPANS_TYPE)).alias("spans")))
 
