@@ -13,7 +13,7 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.functions import text as tx
@@ -155,78 +155,76 @@ def _summary(spark: SparkSession, tables: dict[str, DataFrame], keys: DataFrame
 
 # ------------------------------------------------------ incremental cleaning
 
-_DONE = "_DONE-"
+_UNTIL = "_UNTIL-"
+_MOMENT = "%Y%m%dT%H%M%S%f"
 
 
-def _batch_col(batch_days: int):
-    return F.floor(F.unix_seconds(F.to_timestamp("loaded_at")) / F.lit(batch_days * 86400)) \
-        .cast("long")
+def _landed(after: _dt.datetime | None, until: _dt.datetime | None = None) -> Column:
+    """Rows landed after one moment and up to another, as plain bounds on the column
+    that reach the scan."""
+    def at(moment: _dt.datetime) -> Column:
+        return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+    rows = F.lit(True) if after is None else F.col("loaded_at") > at(after)
+    return rows if until is None else rows & (F.col("loaded_at") <= at(until))
 
 
 def incremental_clean_orders(spark: SparkSession, tables_dir: str, batch_days: int = 365,
                              max_batches: int | None = None) -> DataFrame:
     """Bring the cleaned order table up to date, batch by batch of ``loaded_at``.
 
-    Rows are grouped into batches of ``batch_days`` days of arrival. The
-    batches still pending are cleaned together in one pass - rows arrive in
-    ``loaded_at`` order, so numbering them together gives the same suffixes
-    as numbering them one batch after the other - and an id already seen in
-    committed batches continues its count from the per-batch id counts kept
-    beside the table. Each batch becomes visible through its own commit
-    marker, written after its rows and id counts; a stop before a marker
-    leaves that batch invisible and it is simply cleaned again. Committed
-    batches are skipped, except the newest, which is cleaned again when rows
-    have arrived in it since. ``max_batches`` handles at most that many
+    Only rows landed after the last committed batch are cleaned. A backlog is cut
+    into batches of at most ``batch_days`` days of arrival; each is cleaned, written
+    and committed before the next one starts, so a stop costs one batch at most. An
+    id seen in earlier batches continues its count from the id counts kept beside
+    each batch. If rows have been added since to the span of the newest batch, that
+    batch is cleaned again in place. ``max_batches`` handles at most that many
     pending batches (a planned stop). Returns the cleaned table as committed.
     """
     state = storage.job_dir(spark, "incremental_clean_orders", tables_dir, batch_days)
-    raw = read_table(spark, tables_dir, ORDERS).withColumn("_batch", _batch_col(batch_days))
-    sizes = {r[0]: r[1] for r in raw.groupBy("_batch").count().collect()}
+    raw = read_table(spark, tables_dir, ORDERS)
     done = _committed_batches(spark, state)
-    pending = [b for b in sorted(sizes) if b not in done]
-    if done:
-        newest = max(done)
-        if spark.read.parquet(done[newest]["rows"]).count() != sizes.get(newest, 0):
-            pending = sorted([newest, *pending])
-    if max_batches is not None:
-        pending = pending[:max_batches]
-    if pending:
-        earlier = {b: v for b, v in done.items() if b < pending[0]}
-        _clean_batches(spark, raw, pending, state, earlier)
-        done = _committed_batches(spark, state)
-    paths = [v["rows"] for _, v in sorted(done.items())]
-    if not paths:
-        return spark.createDataFrame([], build_clean_orders(raw.drop("_batch")).schema)
-    return spark.read.parquet(*paths).select(*CLEAN_ORDER_COLUMNS)
-
-
-def _committed_batches(spark: SparkSession, state: str) -> dict[int, dict[str, str]]:
-    """batch -> folders of its committed rows and id counts (latest commit wins)."""
-    out: dict[int, dict[str, str]] = {}
+    ends = sorted(done)
+    window = F.floor(F.unix_date(F.to_date("loaded_at")) / batch_days)
+    pending = sorted(r["until"] for r in raw.filter(_landed(ends[-1] if ends else None))
+                     .groupBy(window).agg(F.max("loaded_at").alias("until")).collect())
+    if ends:
+        newest = raw.filter(_landed(ends[-2] if len(ends) > 1 else None, ends[-1]))
+        if newest.count() != spark.read.parquet(f"{done[ends[-1]]}/rows").count():
+            pending.insert(0, ends.pop())
+    for until in pending[:max_batches]:
+        rows = raw.filter(_landed(ends[-1] if ends else None, until))
+        done[until] = _clean_batch(spark, rows, until, state, [done[e] for e in ends])
+        ends.append(until)
+    if not done:
+        return spark.createDataFrame([], build_clean_orders(raw).schema)
+    return (spark.read.parquet(*[f"{folder}/rows" for folder in done.values()])
+            .select(*CLEAN_ORDER_COLUMNS))
+
+
+def _committed_batches(spark: SparkSession, state: str) -> dict[_dt.datetime, str]:
+    """Folder of each committed batch by its last ``loaded_at`` (latest commit wins)."""
+    out: dict[_dt.datetime, str] = {}
     for name in sorted(storage.list_names(spark, f"{state}/progress")):
-        if not name.startswith(_DONE):
-            continue
-        batch, stamp = name[len(_DONE):].split("-", 1)
-        folder = f"{state}/attempts/{stamp}"
-        out[int(batch)] = {"rows": f"{folder}/rows/_batch={int(batch)}",
-                           "ids": f"{folder}/ids/_batch={int(batch)}"}
+        if name.startswith(_UNTIL):
+            until, stamp = name[len(_UNTIL):].split("-", 1)
+            out[_dt.datetime.strptime(until, _MOMENT)] = f"{state}/attempts/{stamp}"
     return out
 
 
-def _clean_batches(spark: SparkSession, raw: DataFrame, batches: list[int], state: str,
-                   earlier: dict[int, dict[str, str]]) -> None:
-    rows = raw.filter(F.col("_batch").isin(batches))
+def _clean_batch(spark: SparkSession, rows: DataFrame, until: _dt.datetime, state: str,
+                 earlier: list[str]) -> str:
+    """Clean and commit one batch; returns its folder."""
+    counts = (rows.filter(~tx.is_blank("order_id")).groupBy("order_id")
+              .agg(F.count(F.lit(1)).alias("n")))
     if earlier:
-        prior = (spark.read.parquet(*[v["ids"] for v in earlier.values()])
+        prior = (spark.read.parquet(*[f"{folder}/ids" for folder in earlier])
                  .groupBy("order_id").agg(F.sum("n").alias("_prior")))
         rows = join_split_hot(rows, prior, "order_id", "left")
-    cleaned = build_clean_orders(rows, carry=["_batch"],
-                                 offset="_prior" if earlier else None)
+    cleaned = build_clean_orders(rows, offset="_prior" if earlier else None)
     stamp = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
     folder = f"{state}/attempts/{stamp}"
-    cleaned.write.mode("errorifexists").partitionBy("_batch").parquet(f"{folder}/rows")
-    counts = (rows.filter(~tx.is_blank("order_id")).groupBy("_batch", "order_id")
-              .agg(F.count(F.lit(1)).alias("n")))
-    counts.write.mode("errorifexists").partitionBy("_batch").parquet(f"{folder}/ids")
-    for b in batches:
-        storage.mark(spark, f"{state}/progress", f"{_DONE}{b:012d}-{stamp}")
+    cleaned.write.mode("errorifexists").parquet(f"{folder}/rows")
+    counts.write.mode("errorifexists").parquet(f"{folder}/ids")
+    storage.mark(spark, f"{state}/progress", f"{_UNTIL}{until.strftime(_MOMENT)}-{stamp}")
+    return folder

@@ -31,12 +31,68 @@ def test_incremental_equals_full_rebuild_with_stops(spark, sf0001, fresh_work):
     assert rows_of_spark(again) == rows_of_spark(full.select(*CLEAN_ORDER_COLUMNS))
 
 
-def test_incremental_in_one_call_matches_other_batching(spark, sf0001, fresh_work):
-    a = runs.incremental_clean_orders(spark, sf0001, batch_days=7)
-    b = runs.incremental_clean_orders(spark, sf0001, batch_days=1000)
+def _write_orders(orders, folder):
+    orders.write.mode("append").parquet(f"{folder}/shop_orders.parquet")
+
+
+def test_incremental_in_one_call_matches_other_batching(spark, sf0001, fresh_work, tmp_path):
+    # all rows in their order, but landed within months, so that weeks are few
+    start = F.lit("2019-01-01").cast("timestamp")
+    pace = F.timestamp_micros(F.unix_micros(start) + F.floor(
+        (F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(start)) / 40))
+    _write_orders(ShopExports(spark, sf0001).orders()
+                  .withColumn("loaded_at", pace.cast("timestamp_ntz")), tmp_path)
+    a = runs.incremental_clean_orders(spark, str(tmp_path), batch_days=7)
+    b = runs.incremental_clean_orders(spark, str(tmp_path), batch_days=1000)
     assert rows_of_spark(a) == rows_of_spark(b)
 
 
+def test_incremental_keeps_the_first_batch_when_the_second_fails(spark, sf0001, fresh_work,
+                                                                 monkeypatch):
+    mark, marked = runs.storage.mark, []
+
+    def fail_on_second(spark, folder, name):
+        if marked:
+            raise RuntimeError("stopped")
+        marked.append(name)
+        mark(spark, folder, name)
+
+    monkeypatch.setattr(runs.storage, "mark", fail_on_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        runs.incremental_clean_orders(spark, sf0001, batch_days=1000)
+    monkeypatch.undo()
+    orders = ShopExports(spark, sf0001).orders()
+    kept = runs.incremental_clean_orders(spark, sf0001, batch_days=1000, max_batches=0).count()
+    assert 0 < kept < orders.count()
+    full = runs.incremental_clean_orders(spark, sf0001, batch_days=1000)
+    assert rows_of_spark(full) == rows_of_spark(build_clean_orders(orders))
+
+
+def test_incremental_cleans_only_what_landed_since(spark, sf0001, fresh_work, tmp_path,
+                                                   monkeypatch):
+    orders = ShopExports(spark, sf0001).orders()
+    late = F.col("loaded_at") >= F.lit("2024-12-01").cast("timestamp_ntz")
+    _write_orders(orders.filter(~late), tmp_path)
+    runs.incremental_clean_orders(spark, str(tmp_path), batch_days=3000)
+    cleaned, clean = [], runs.build_clean_orders
+
+    def watched(rows, **options):
+        cleaned.append(rows.count())
+        return clean(rows, **options)
+
+    monkeypatch.setattr(runs, "build_clean_orders", watched)
+    _write_orders(orders.filter(late), tmp_path)
+    got = runs.incremental_clean_orders(spark, str(tmp_path), batch_days=3000)
+    assert sum(cleaned) == orders.filter(late).count() > 0
+    assert rows_of_spark(got) == rows_of_spark(clean(orders))
+
+    # a row added to the span of the newest batch is taken up too, once
+    newest = orders.orderBy(F.desc("loaded_at")).limit(1)
+    _write_orders(newest.withColumn("order_id", F.lit("made-up-id")), tmp_path)
+    again = runs.incremental_clean_orders(spark, str(tmp_path), batch_days=3000)
+    assert again.count() == orders.count() + 1
+
+
 def test_incremental_stop_inside_batch_leaves_nothing_visible(spark, sf0001, fresh_work):
     first = runs.incremental_clean_orders(spark, sf0001, batch_days=365, max_batches=1)
     n_first = first.count()
