@@ -118,7 +118,11 @@ def similar_links(prints: DataFrame, radius: int, direct: int = DIRECT) -> DataF
     bucket = Window.partitionBy("table", "key")
     shared = scratch_table(filed.withColumn("size", F.count(F.lit(1)).over(bucket))
                            .filter(F.col("size") > 1))
-    small = (shared.filter(F.col("size") <= direct).groupBy("table", "key")
+    # comparing takes far longer than the few bytes suggest, so the number of tasks is fixed:
+    # Spark would merge them by size
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    small = (shared.filter(F.col("size") <= direct).repartition(tasks, "table", "key")
+             .groupBy("table", "key")
              .agg(F.collect_list("print").alias("prints")).select("prints"))
     finer = F.array(*[F.array(*[F.lit(_signed(m)) for m in row]) for row in again])
     large = (shared.filter(F.col("size") > direct)
