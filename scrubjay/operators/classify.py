@@ -1,16 +1,14 @@
 """Categorical naive Bayes built from grouped counts.
 
-Training is two aggregations over the labelled rows (class counts and
-``(feature, value, class)`` counts), both pre-aggregated inside each task.
-Only the class counts and per-feature cardinalities (a few numbers per class
-and feature) reach the driver. Scoring works on the distinct feature
-combinations of the rows to predict, never per row, and the result is joined
-back on those combinations.
+Training is grouped counting, pre-aggregated inside each task. Prediction works on
+the distinct feature combinations of the rows, never per row. A combination meets only
+the classes that training saw with one of its values: every other class has a score
+that doesn't depend on the combination, so their best one and their sum are computed
+once, however many classes there are.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,18 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubjay.operators.placement import broadcast_if_small
-
-# A label with more classes than this is not a category; refuse to model it.
-MAX_CLASSES = 10_000
+from scrubjay.sources.storage import scratch_table
 
 
 @dataclass
 class NaiveBayesModel:
     features: list[str]
-    class_counts: dict[str, int]
-    cardinality: dict[str, int]
     alpha: float
-    likelihoods: DataFrame   # _feature, _value, _class, _log_lik
+    classes: DataFrame   # _class, _base: log score of a class that has none of the values
+    counts: DataFrame    # _feature, _value, _class, _n
 
 
 def _feature_pairs(features: Sequence[str]):
@@ -41,57 +36,52 @@ def _feature_pairs(features: Sequence[str]):
 
 def train_naive_bayes(df: DataFrame, features: Sequence[str], label: str,
                       alpha: float = 1.0) -> NaiveBayesModel:
-    """Fit class priors and Laplace-smoothed per-feature likelihoods."""
-    features = list(features)
-    labelled = df.filter(F.col(label).isNotNull())
-    class_rows = (labelled.groupBy(F.col(label).cast("string").alias("_class"))
-                  .agg(F.count(F.lit(1)).alias("_nc")).limit(MAX_CLASSES + 1).collect())
-    if len(class_rows) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
-    class_counts = {r["_class"]: r["_nc"] for r in class_rows}
-    counts = (labelled.select(F.col(label).cast("string").alias("_class"),
-                              _feature_pairs(features).alias("_p"))
-              .groupBy("_p._feature", "_p._value", "_class")
-              .agg(F.count(F.lit(1)).alias("_n")))
-    card_rows = counts.groupBy("_feature").agg(F.count_distinct("_value").alias("_k")).collect()
-    cardinality = {r["_feature"]: r["_k"] for r in card_rows}
-    nc = F.create_map(*[x for c, n in class_counts.items() for x in (F.lit(c), F.lit(n))])
-    kf = F.create_map(*[x for f, k in cardinality.items() for x in (F.lit(f), F.lit(k))])
-    likelihoods = counts.select(
-        "_feature", "_value", "_class",
-        F.log((F.col("_n") + alpha) / (nc[F.col("_class")] + alpha * kf[F.col("_feature")]))
-        .alias("_log_lik"))
-    return NaiveBayesModel(features, class_counts, cardinality, alpha, likelihoods)
+    """Count classes and feature values, with Laplace smoothing ``alpha``."""
+    labelled = (df.filter(F.col(label).isNotNull())
+                .select(F.col(label).cast("string").alias("_class"),
+                        _feature_pairs(features).alias("_p")))
+    counts = scratch_table(labelled.groupBy("_p._feature", "_p._value", "_class")
+                           .agg(F.count(F.lit(1)).alias("_n")))
+    # every row has one value of each feature
+    sizes = counts.filter(F.col("_feature") == features[0]).groupBy("_class").agg(
+        F.sum("_n").alias("_rows"))
+    total = sizes.agg(F.sum("_rows")).first()[0]
+    values = counts.groupBy("_feature").agg(F.count_distinct("_value").alias("k")).collect()
+    base = F.log(F.col("_rows") / F.lit(total))
+    for row in values:
+        base = base + F.log(F.lit(alpha) / (F.col("_rows") + alpha * row["k"]))
+    return NaiveBayesModel(list(features), alpha,
+                           scratch_table(sizes.select("_class", base.alias("_base"))), counts)
 
 
 def predict_naive_bayes(df: DataFrame, model: NaiveBayesModel, out: str = "predicted",
                         confidence: str = "confidence") -> DataFrame:
-    """Add the most probable class and its posterior probability to each row."""
+    """Add the most probable class and its posterior probability to each row; both are NULL
+    when the model has seen no labelled row. Ties go to the later class in text order."""
     feats = model.features
-    total = sum(model.class_counts.values())
-    classes = sorted(model.class_counts)
-    prior = F.create_map(*[x for c in classes
-                           for x in (F.lit(c), F.lit(math.log(model.class_counts[c] / total)))])
-    unseen = F.create_map(*[x for c in classes for f in feats for x in (
-        F.lit(f"{f}\u0001{c}"),
-        F.lit(math.log(model.alpha / (model.class_counts[c]
-                                      + model.alpha * model.cardinality.get(f, 0)))))])
+    top = model.classes.agg(F.max(F.struct("_base", "_class")).alias("top")).first()["top"]
+    if top is None:
+        return df.select("*", F.lit(None).cast("string").alias(out),
+                         F.lit(None).cast("double").alias(confidence))
+    # sum over all classes, relative to the best of them
+    others = model.classes.agg(F.sum(F.exp(F.col("_base") - top["_base"]))).first()[0]
     combos = df.select(*feats).distinct()
-    keyed = (combos.select(*feats, _feature_pairs(feats).alias("_p"))
-             .select(*feats, "_p._feature", "_p._value")
-             .withColumn("_class", F.explode(F.array(*[F.lit(c) for c in classes]))))
-    scored = (keyed.join(model.likelihoods, ["_feature", "_value", "_class"], "left")
-              .withColumn("_ll", F.coalesce(
-                  "_log_lik", unseen[F.concat("_feature", F.lit("\u0001"), "_class")]))
-              .groupBy(*feats, "_class").agg(F.sum("_ll").alias("_ll"))
-              .withColumn("_score", F.col("_ll") + prior[F.col("_class")]))
-    best = scored.groupBy(*feats).agg(
-        F.max_by("_class", F.struct("_score", "_class")).alias(out),
-        F.max("_score").alias("_best"),
-        F.collect_list("_score").alias("_scores"))
-    # posterior of the best class: 1 / sum(exp(score - best))
-    norm = F.aggregate("_scores", F.lit(0.0), lambda acc, s: acc + F.exp(s - F.col("_best")))
-    best = best.select(*[F.col(f).alias(f"_k_{f}") for f in feats], out,
-                       (F.lit(1.0) / norm).alias(confidence))
+    seen = (combos.select(*feats, _feature_pairs(feats).alias("_p"))
+            .select(*feats, "_p._feature", "_p._value")
+            .join(model.counts, ["_feature", "_value"])
+            .groupBy(*feats, "_class")
+            .agg(F.sum(F.log(F.col("_n") / model.alpha + 1)).alias("_gain"))
+            .join(broadcast_if_small(model.classes), "_class")
+            .withColumn("_score", F.col("_base") + F.col("_gain")))
+    relative = F.col("_score") - top["_base"]
+    best = seen.groupBy(*feats).agg(
+        F.max(F.struct("_score", "_class")).alias("_best"),
+        F.sum(F.exp(relative) - F.exp(F.col("_base") - top["_base"])).alias("_more"))
+    best = best.select(*[F.col(f).alias(f"_k_{f}") for f in feats], "_best", "_more")
     cond = [df[f].eqNullSafe(best[f"_k_{f}"]) for f in feats]
-    return df.join(broadcast_if_small(best), cond, "left").select(*df.columns, out, confidence)
+    unseen = F.struct(F.lit(top["_base"]).alias("_score"), F.lit(top["_class"]).alias("_class"))
+    choice = F.greatest(F.coalesce("_best", unseen), unseen)
+    share = F.exp(choice["_score"] - top["_base"]) / (others + F.coalesce("_more", F.lit(0.0)))
+    return (df.join(broadcast_if_small(best), cond, "left")
+            .select(*df.columns, choice["_class"].alias(out),
+                    F.least(share, F.lit(1.0)).alias(confidence)))

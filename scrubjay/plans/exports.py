@@ -17,6 +17,7 @@ from scrubjay.sources.tables import (
     NOTES,
     ORDERS,
     REGIONS,
+    VISITS,
     read_table,
 )
 
@@ -24,7 +25,7 @@ log = logging.getLogger("scrubjay")
 
 
 class ShopExports:
-    """The five raw tables of one export folder, read with explicit schemas."""
+    """The raw tables of one export folder, read with explicit schemas."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -45,6 +46,9 @@ class ShopExports:
     def notes(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, NOTES)
 
+    def visits(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, VISITS)
+
     def job_dir(self, job: str, *params: object) -> str:
         return storage.job_dir(self.spark, job, self.tables_dir, *params)
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scrubjay.operators.dependencies import column_dependencies
 from scrubjay.operators.profile import approx_distinct_profile, column_profile
 from scrubjay.operators.rules import union_all
 from scrubjay.plans.exports import ShopExports
@@ -23,3 +25,11 @@ def approx_distinct_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     ex = ShopExports(spark, tables_dir)
     return approx_distinct_profile(ex.orders(), ORDERS).unionByName(
         approx_distinct_profile(ex.customers(), CUSTOMERS))
+
+
+def discover_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns of the orders and of the customers determine which others."""
+    ex = ShopExports(spark, tables_dir)
+    named = [column_dependencies(table).select(F.lit(name).alias("table_name"), "*")
+             for name, table in ((ORDERS, ex.orders()), (CUSTOMERS, ex.customers()))]
+    return named[0].unionByName(named[1])

@@ -18,6 +18,7 @@ CUSTOMERS = "shop_customers"
 REGIONS = "country_regions"
 DIALLING = "dialling_codes"
 NOTES = "issue_notes"
+VISITS = "order_visits"
 
 ORDER_TEXT_COLUMNS = [
     "user_id", "order_id", "purchase_ts", "ship_ts", "product_name", "product_id",
@@ -30,6 +31,7 @@ CUSTOMER_COLUMNS = [
 ]
 REGION_COLUMNS = ["country_code", "region"]
 DIALLING_COLUMNS = ["country_code", "phone_code"]
+VISIT_COLUMNS = ["order_id", "referrer", "landing_page"]
 NOTE_COLUMNS = ["table_name", "column_name", "rule", "impact", "action"]
 
 
@@ -46,6 +48,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     REGIONS: _text_schema(REGION_COLUMNS),
     DIALLING: _text_schema(DIALLING_COLUMNS),
     NOTES: _text_schema(NOTE_COLUMNS),
+    VISITS: _text_schema(VISIT_COLUMNS),
 }
 
 
@@ -59,15 +62,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_raw_csv(spark: SparkSession, path: str, columns: list[str], sep: str = ",") -> DataFrame:
-    """Read a CSV export with a header line as all-text columns.
+def read_raw_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read CSV files with a header line as text columns, every value as written.
 
-    Spark reads an empty CSV field as NULL; the blank predicate treats NULL,
-    empty and space-only values alike, so no check depends on the difference.
+    ``path`` is a file or a folder of files that share one header. The separator, ``;`` or
+    ``,``, is the one that splits the header into ``columns``, which may come in any order;
+    other headers are refused. An empty field is empty text. Quoted values may hold
+    separators, quotes and line breaks, so a file is read by one task: deliver large exports
+    as many files.
     """
-    return (spark.read.schema(_text_schema(columns))
-            .option("header", True).option("sep", sep).option("mode", "FAILFAST")
-            .csv(path))
+    header = spark.read.text(path).first()
+    line = header[0].lstrip("\ufeff") if header else ""
+    for sep in (";", ","):
+        names = [name.strip('"') for name in line.split(sep)]
+        if sorted(names) == sorted(columns):
+            break
+    else:
+        raise ValueError(f"{path}: the header {line!r} does not name the columns {columns}")
+    table = (spark.read.schema(_text_schema(names))
+             .options(header=True, enforceSchema=False, sep=sep, escape='"', multiLine=True,
+                      mode="FAILFAST").csv(path))
+    return table.select(*[F.coalesce(c, F.lit("")).alias(c) for c in columns])
 
 
 def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from scrubjay.plans import customer_jobs as cj
 from scrubjay.plans import order_jobs as oj
 from scrubjay.plans import region_jobs as rj
+from scrubjay.plans import sales_jobs as sj
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -60,6 +61,8 @@ CASES = [
     (rj.append_missing_regions, rj.APPENDED_REGIONS_SQL),
     (rj.orders_per_region, rj.ORDERS_PER_REGION_SQL),
     (rj.audit_regions, rj.AUDIT_REGIONS_SQL),
+    (sj.revenue_by_region, sj.REVENUE_BY_REGION_SQL),
+    (sj.trace_ship_errors, sj.SHIP_ERROR_TRACES_SQL),
 ]
 
 
