@@ -24,6 +24,15 @@ def _order_cols(order_by: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
+def spread_ordered(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+    """Range partition rows by key and order, with the number of the range in ``_pid``. Rows
+    equal in both are told apart by their place in the input, so they are spread as well."""
+    parts = df.sparkSession.sparkContext.defaultParallelism * 4
+    return (df.withColumn("_place", F.monotonically_increasing_id())
+            .repartitionByRange(parts, F.col(key), *order, F.col("_place")).drop("_place")
+            .withColumn("_pid", F.spark_partition_id()))
+
+
 def number_within_key(df: DataFrame, key: str, order_by: Sequence[Column | str],
                       out: str = "_rn", hot: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = 1, 2, ... within each value of ``key`` in ``order_by`` order.
@@ -39,10 +48,7 @@ def number_within_key(df: DataFrame, key: str, order_by: Sequence[Column | str],
     cold = df.filter(~is_hot | F.col(key).isNull())
     numbered_cold = cold.withColumn(
         out, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-    heavy = df.filter(is_hot)
-    parts = df.sparkSession.sparkContext.defaultParallelism * 4
-    ranged = heavy.repartitionByRange(parts, F.col(key), *order) \
-        .withColumn("_pid", F.spark_partition_id())
+    ranged = spread_ordered(df.filter(is_hot), key, order)
     local = ranged.withColumn(
         "_lrn", F.row_number().over(Window.partitionBy("_pid", key).orderBy(*order)))
     local = scratch_table(local)

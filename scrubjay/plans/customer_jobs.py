@@ -443,3 +443,14 @@ SELECT user_id, n_rows, n_versions,
                                     ELSE registration_date > 1 END) AS differing_columns
 FROM g
 """
+
+# Customers whose dates lie after 1 January 2025.
+FUTURE_DATES_SQL = f"""
+SELECT user_id, birth_date_clean, registration_date_clean,
+       CASE WHEN birth_date_clean > DATE '2025-01-01' AND registration_date_clean > DATE '2025-01-01'
+            THEN 'both' WHEN birth_date_clean > DATE '2025-01-01' THEN 'birth'
+            ELSE 'registration' END AS which
+FROM (SELECT user_id, {q.iso_date('birth_date')} AS birth_date_clean,
+             {q.date_by_shape('registration_date')} AS registration_date_clean FROM shop_customers)
+WHERE birth_date_clean > DATE '2025-01-01' OR registration_date_clean > DATE '2025-01-01'
+"""

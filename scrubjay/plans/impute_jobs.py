@@ -12,7 +12,7 @@ from scrubjay.plans import defaults as d
 from scrubjay.plans.exports import ShopExports
 from scrubjay.plans.orders import order_repairs
 
-#: What tells channels apart. Product, country and date were tried and carry no signal.
+#: What tells channels apart; product, country and date do not.
 CHANNEL_FEATURES = ["referrer", "landing_page", "purchase_platform", "account_creation_method"]
 
 

@@ -420,3 +420,9 @@ LATERAL (VALUES
   ('product_id', 'several_names', several), ('country_code', 'no_region', no_region)
 ) AS t(column_name, rule, n)
 """
+
+DIALLING_CODES_OF_ORDERS_SQL = f"""
+WITH {q.CLEAN_ORDERS_CTE}
+SELECT order_id_clean, user_id, country_code_clean, phone_code
+FROM clean_orders JOIN dialling_codes ON country_code_clean = country_code
+"""

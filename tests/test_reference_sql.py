@@ -61,6 +61,7 @@ CASES = [
     (rj.append_missing_regions, rj.APPENDED_REGIONS_SQL),
     (rj.orders_per_region, rj.ORDERS_PER_REGION_SQL),
     (rj.audit_regions, rj.AUDIT_REGIONS_SQL),
+    (oj.attach_dialling_code, oj.DIALLING_CODES_OF_ORDERS_SQL),
     (sj.revenue_by_region, sj.REVENUE_BY_REGION_SQL),
     (sj.trace_ship_errors, sj.SHIP_ERROR_TRACES_SQL),
 ]
@@ -71,3 +72,9 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     tables = os.path.join(data_root, folder)
     assert_same(job(spark, tables), duck(tables), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_future_dates_match_reference_sql(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    assert_same(cj.find_future_dates(spark, tables, "2025-01-01"), duck(tables), cj.FUTURE_DATES_SQL)
