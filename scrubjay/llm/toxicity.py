@@ -44,9 +44,12 @@ LOOK_ALIKE = {
 }
 #: What a disguise costs, as a natural logarithm of its odds.
 SWAP, REPEAT, GAP, KEEP = 1.5, 1.0, 1.0, 6.0
+#: Longest disguised word whose original is remembered; longer ones hardly come again.
+REMEMBERED = 200
 MARKS = ".,;:!?\"'()[]<>-_*"
 DISGUISE = re.compile(r"[0-9@$!|+(€*]")
 STRETCHED = re.compile(r"([^\W\d_])\1\1")
+JOINTS = re.compile(r"[._-]+")
 SPACED = re.compile(r"(?<![^\s])(?:[^\W\d_][ ._*-]){3,}[^\W\d_](?![^\s.,;:!?])")
 
 
@@ -79,13 +82,19 @@ class Restorer:
     def __init__(self, triples: np.ndarray, pairs: np.ndarray):
         self.triples, self.pairs = triples, pairs
         self.cost = lru_cache(maxsize=100_000)(self._cost)
-        self.restored = lru_cache(maxsize=100_000)(self._restored)
+        self.remembered = lru_cache(maxsize=100_000)(self._restored)
 
     def _cost(self, before: str, letter: str) -> float:
         codes = np.array([ord(c) for c in before + letter], dtype=np.uint32)
         triple = self.triples[slots(codes, 3, BITS)[0]]
         return -math.log((triple + 0.01) / (self.pairs[slots(codes[:2], 2, BITS)[0]] + 1))
 
+    def restored(self, word: str) -> set[str]:
+        """The original words of a disguised one, whose joints are gaps in a word or
+        stand between words."""
+        return {w for way in {word, JOINTS.sub(" ", word)} for w in
+                (self.remembered if len(way) <= REMEMBERED else self._restored)(way).split()}
+
     def _restored(self, word: str) -> str:
         # per last two letters: the least cost so far and the letters that reach it
         paths = {"  ": (0.0, None)}
@@ -126,10 +135,10 @@ class Restorer:
         words -= odd
         for word in odd:
             if DISGUISE.search(word) or STRETCHED.search(word):
-                words.update(self.restored(word[:200]).split())
+                words.update(self.restored(word))
             words.update(re.findall(r"[^\W\d_]+", word))
         for run in SPACED.findall(text):
-            words.update(self.restored(run[:200]).split())
+            words.update(self.restored(run))
         return words
 
 

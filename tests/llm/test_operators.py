@@ -242,6 +242,15 @@ def test_disguised_words_are_restored(spark):
     assert restorer.words("Letter, see") == {"letter", "see"} and restorer.words(None) == set()
 
 
+def test_long_disguises_are_restored_to_their_end(spark):
+    text = " ".join(["stupid trash moron idiot little water letter see"] * 50)
+    restorer = toxicity.Restorer(*toxicity.letter_counts(
+        spark.createDataFrame([(text,)], "text string"), "text"))
+    assert "moron" in restorer.words(" ".join("littlewater" * 30 + "moron"))
+    for joint in "._":
+        assert "idiot" in restorer.words(f"w@ter{joint}" * 60 + "1d10t")
+
+
 def test_held_out_toxicity(spark, data_root):
     tables = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{tables}/labels.parquet")
