@@ -3,8 +3,10 @@
 Words written with look-alike signs, stretched letters or gaps are read as a noisy
 channel: every sign offers the letters it may stand for, a repeated letter may be one
 too many, a gap may be no gap. The Viterbi algorithm finds the likeliest original under
-a letter model counted over the whole corpus. The restored words are then scored by a
-logistic regression over words and word stems.
+a letter model counted over the whole corpus. Words that the corpus knows are taken as
+written; in others, marks at the ends may be letters too. A word with a doubled letter
+also counts as the commoner word that has the letter once. The restored words are then
+scored by a logistic regression over words and word stems.
 
 The regression is fitted to at most ``MAX_LABELLED`` labelled documents, picked by a
 hash of their id; scores use the text alone.
@@ -20,6 +22,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -46,18 +49,37 @@ LOOK_ALIKE = {
 SWAP, REPEAT, GAP, KEEP = 1.5, 1.0, 1.0, 6.0
 #: Longest disguised word whose original is remembered; longer ones hardly come again.
 REMEMBERED = 200
+#: The corpus knows a word that is in this share of its documents, and in so many at least.
+KNOWN_SHARE, KNOWN_DOCS = 1e-4, 5
+#: Distinct words that a task counts at once.
+WORDS_AT_ONCE = 300_000
 MARKS = ".,;:!?\"'()[]<>-_*"
+#: Marks that stand for no letter.
+PLAIN_MARKS = "".join(m for m in MARKS if m not in LOOK_ALIKE)
 DISGUISE = re.compile(r"[0-9@$!|+(€*]")
 STRETCHED = re.compile(r"([^\W\d_])\1\1")
+REPEATED = re.compile(r"([^\W\d_])\1+")
 JOINTS = re.compile(r"[._-]+")
-SPACED = re.compile(r"(?<![^\s])(?:[^\W\d_][ ._*-]){3,}[^\W\d_](?![^\s.,;:!?])")
+#: Single letters or signs for letters, with gaps between them.
+SPACED = re.compile(r"""(?<![^\s"'(\[])(?:(?:[^\W_]|[@$!|+(€*])[ ._*-])+(?:[^\W_]|[@$!|+(€*])"""
+                    r"""(?![^\s.,;:!?"')\]])""")
 
 
-def letter_counts(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of letter triples and pairs over all texts, by slot; their size is fixed."""
+def letter_counts(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray, dict[str, int]]:
+    """Counts of letter triples and pairs over all texts, by slot, and the documents of each
+    known word. Their size is bounded, whatever the corpus."""
+    def words(seen: Counter) -> pd.DataFrame:
+        return pd.DataFrame({"row": 2, "slot": 0, "word": np.array(list(seen), object),
+                             "count": list(seen.values())})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((2, 1 << BITS), dtype=np.int64)
+        total, seen = np.zeros((2, 1 << BITS), dtype=np.int64), Counter()
         for batch in batches:
+            for value in batch["text"]:
+                seen.update({w.strip(MARKS) for w in set((value or "").lower().split())})
+                if len(seen) > WORDS_AT_ONCE:
+                    yield words(seen)
+                    seen.clear()
             for at in range(0, len(batch), 200):
                 joined = " ".join(t for t in batch["text"].iloc[at:at + 200] if t).lower()
                 codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
@@ -65,22 +87,46 @@ def letter_counts(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
                                  np.uint32(BLANK), codes)
                 for row, length in enumerate((3, 2)):
                     total[row] += np.bincount(slots(codes, length, BITS), minlength=1 << BITS)
+        if seen:
+            yield words(seen)
         row, slot = np.nonzero(total)
-        yield pd.DataFrame({"row": row, "slot": slot, "count": total[row, slot]})
+        yield pd.DataFrame({"row": row, "slot": slot, "word": np.full(len(row), "", object),
+                            "count": total[row, slot]})
 
+    least = max(KNOWN_DOCS, docs.count() * KNOWN_SHARE)
     counted = (docs.select(F.col(text).alias("text"))
-               .mapInPandas(count, "row int, slot int, count bigint")
-               .groupBy("row", "slot").agg(F.sum("count").alias("count")).toPandas())
-    total = np.zeros((2, 1 << BITS))
-    total[counted["row"], counted["slot"]] = counted["count"]
-    return total[0], total[1]
+               .mapInPandas(count, "row int, slot int, word string, count bigint")
+               .groupBy("row", "slot", "word").agg(F.sum("count").alias("count"))
+               .filter((F.col("row") < 2) | (F.col("count") >= least)).toPandas())
+    total, letters = np.zeros((2, 1 << BITS)), counted[counted["row"] < 2]
+    total[letters["row"], letters["slot"]] = letters["count"]
+    known = counted[counted["row"] == 2]
+    return total[0], total[1], {w: n for w, n in zip(known["word"], known["count"].tolist())
+                                if w.isalpha() and not STRETCHED.search(w)}
+
+
+def _runs(word: str) -> list[int]:
+    return [len(list(run)) for _, run in groupby(word)]
+
+
+def readings(word: str) -> set[str]:
+    """A word without the marks around it, and with those that may be letters: the nearest
+    ones or all."""
+    word, core = word.strip(PLAIN_MARKS), word.strip(MARKS)
+    before, _, after = word.partition(core) if core else ("", "", "")
+    return {a + core + b for a in ("", before[-1:], before) for b in ("", after[:1], after)}
 
 
 class Restorer:
     """Finds the likeliest original of a disguised word."""
 
-    def __init__(self, triples: np.ndarray, pairs: np.ndarray):
-        self.triples, self.pairs = triples, pairs
+    def __init__(self, triples: np.ndarray, pairs: np.ndarray, known: dict[str, int]):
+        self.triples, self.pairs, self.known = triples, pairs, known
+        self.usual = frozenset(known)
+        self.alike: dict[str, list[str]] = {}
+        for word in known:
+            self.alike.setdefault(REPEATED.sub(r"\1", word), []).append(word)
+        self.undoubled = lru_cache(maxsize=100_000)(self._undoubled)
         self.cost = lru_cache(maxsize=100_000)(self._cost)
         self.remembered = lru_cache(maxsize=100_000)(self._restored)
 
@@ -89,6 +135,14 @@ class Restorer:
         triple = self.triples[slots(codes, 3, BITS)[0]]
         return -math.log((triple + 0.01) / (self.pairs[slots(codes[:2], 2, BITS)[0]] + 1))
 
+    def _undoubled(self, word: str) -> list[str]:
+        """Commoner words that differ only in having fewer of a repeated letter."""
+        single = REPEATED.sub(r"\1", word)
+        if single == word:
+            return []
+        return [w for w in self.alike.get(single, ()) if self.known[w] > self.known.get(word, 0)
+                and all(a <= b for a, b in zip(_runs(w), _runs(word)))]
+
     def restored(self, word: str) -> set[str]:
         """The original words of a disguised one, whose joints are gaps in a word or
         stand between words."""
@@ -128,18 +182,17 @@ class Restorer:
     def words(self, text: str | None) -> set[str]:
         """The distinct words of a text, disguised ones restored."""
         text = (text or "").lower()
-        words = {w.strip(MARKS) for w in text.split()}
-        odd = {w for w in words if not w.isalpha()}
-        if STRETCHED.search(text):
-            odd |= {w for w in words if STRETCHED.search(w)}
-        words -= odd
-        for word in odd:
-            if DISGUISE.search(word) or STRETCHED.search(word):
-                words.update(self.restored(word))
-            words.update(re.findall(r"[^\W\d_]+", word))
+        written = set(text.split())
+        words = written & self.usual
+        for word in written - words:
+            core = word.strip(MARKS)
+            words.update([core] if core.isalpha() else re.findall(r"[^\W\d_]+", core))
+            if core not in self.known and (DISGUISE.search(word) or STRETCHED.search(word)):
+                for reading in readings(word):
+                    words.update(self.restored(reading))
         for run in SPACED.findall(text):
             words.update(self.restored(run))
-        return words
+        return words.union(*map(self.undoubled, words))
 
 
 def features(words: set[str]) -> set[str]:
@@ -164,7 +217,8 @@ def _fit(rows: list[np.ndarray], labels: np.ndarray, size: int) -> tuple[np.ndar
     return weights, bias
 
 
-def learn(docs: DataFrame, labels: DataFrame, restorer_counts: tuple[np.ndarray, np.ndarray],
+def learn(docs: DataFrame, labels: DataFrame,
+          restorer_counts: tuple[np.ndarray, np.ndarray, dict[str, int]],
           doc_id: str, text: str, label: str) -> tuple[dict[str, float], float]:
     """Weights per feature, and the intercept, from labelled documents."""
     picked = F.broadcast(  # at most MAX_LABELLED ids

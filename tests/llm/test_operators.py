@@ -251,6 +251,16 @@ def test_long_disguises_are_restored_to_their_end(spark):
         assert "idiot" in restorer.words(f"w@ter{joint}" * 60 + "1d10t")
 
 
+def test_look_alikes_in_gaps_at_the_ends_and_doubled_letters(spark):
+    text = "stupid trash moron idiot little water letter see rap crap"
+    restorer = toxicity.Restorer(*toxicity.letter_counts(
+        spark.createDataFrame([(text,)] * 50, "text string"), "text"))
+    for disguised, word in {"1 d 1 0 t": "idiot", "!diot": "idiot", "(!diot)": "idiot",
+                            "iddiot": "idiot", "moronn!": "moron", "ssttupid": "stupid"}.items():
+        assert word in restorer.words(f"see {disguised} water"), disguised
+    assert restorer.words("Letter (rap), see!") == {"letter", "rap", "see"}
+
+
 def test_held_out_toxicity(spark, data_root):
     tables = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{tables}/labels.parquet")
