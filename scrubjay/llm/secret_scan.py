@@ -50,9 +50,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}", literal="AKIA"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+#: A private key: its BEGIN line and all up to its END line. Without an END line, header
+#: lines, full lines of base64 and a shorter last one.
+_BREAK = r"""(?:[\s>"',-]|\\[nr])"""
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-{5,}END [A-Z ]{0,40}PRIVATE KEY-----"
+    rf"|(?:{_BREAK}*+[A-Za-z][A-Za-z-]*+:\x20[^\r\n\\]*+)*+(?:{_BREAK}*+[A-Za-z0-9+/=]{{40,}}+)*+"
+    rf"(?:{_BREAK}++[A-Za-z0-9+/=]++(?=[\x20\t\r\x22',]*+(?:[\n\\]|\Z)))?+)")
 #: Formats with a fixed mark of their own, beside the three general ones.
 MARKED_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", literal="PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, literal="PRIVATE KEY-----", version=2),
     Rule("forge_token", r"gh[pousr]_[A-Za-z0-9]{36,}", literal="gh"),
 )
 RULES = BASE_RULES + MARKED_RULES

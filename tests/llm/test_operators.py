@@ -104,6 +104,20 @@ def test_redaction_removes_overlapping_spans(spark):
     assert {r[0] for r in clean} == {"é [secret] end", "clean"}
 
 
+@pytest.mark.parametrize("ends", [True, False])
+def test_private_keys_are_redacted_whole(spark, ends):
+    """The keys are made up for the test."""
+    label, body = "RSA PRIVATE KEY-----", "\n".join(["MIIB" + "Ab1/" * 15] * 20 + ["Qx=="])
+    heads = ["\n", "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"]
+    end = f"\n-----END {label}" if ends else ""
+    texts = [f"see -----BEGIN {label}{head}{body}{end}\n then - more" for head in heads]
+    texts += [t.replace("\n", "\\n") for t in texts]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = secret_scan.find_secrets(rows, new_folder(spark, "ledger"))
+    clean = found.select(secret_scan.redacted(F.col("row.text"), F.col("spans"))).collect()
+    assert {r[0] for r in clean} == {"see [secret]\n then - more", "see [secret]\\n then - more"}
+
+
 # --- near duplicates
 
 def plain_print(text):
