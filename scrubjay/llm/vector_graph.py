@@ -233,7 +233,7 @@ def search_shard(packed: bytes, query_ids: np.ndarray, queries: np.ndarray, k: i
     for at in range(0, len(queries), SIDE_BY_SIDE):
         some = queries[at:at + SIDE_BY_SIDE]
         level = np.hstack([some, np.zeros((len(some), 1), some.dtype)]).astype(np.float32)
-        near, _ = beam_search(points, graph, start, level, BEAM)
+        near, _ = beam_search(points, graph, start, level, max(BEAM, 2 * k))
         rows = []
         for number, (places, query) in enumerate(zip(near, some.astype(np.float64)), at):
             places = places[places >= 0]

@@ -417,3 +417,11 @@ def test_nearest_vectors(spark):
         found += len(set(best) & set(mine["vec_id"]))
     assert found >= 0.9 * 30 * 20
     assert set(got.query_id) == set(range(0, 600, 20))
+
+
+def test_many_neighbours_are_found(spark):
+    made = np.random.default_rng(6).normal(size=(400, 12))
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(made)],
+                                  "vec_id bigint, embedding array<double>")
+    got = vector_graph.nearest(table, F.col("vec_id") < 3, k=150).groupBy("query_id").count()
+    assert {tuple(r) for r in got.collect()} == {(0, 150), (1, 150), (2, 150)}
