@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from scrubjay.llm import (
     chat,
     decontamination,
+    filter_audit,
     language,
     lm_score,
     near_duplicates,
     packing,
+    periodic_runs,
+    repeated_spans,
     secret_scan,
     toxicity,
     vector_graph,
@@ -120,3 +123,34 @@ def document_probability(spark: SparkSession, sf_dir: str) -> DataFrame:
                                       _vocabulary("piece_bpe_32k.model"))
     return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove per language, in every order."""
+    return filter_audit.audit_text_filters(_read(spark, sf_dir, "documents"),
+                                           _read(spark, sf_dir, "labels"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's words without the passages that earlier documents hold, as a digest."""
+    kept = repeated_spans.remove_repeated(_read(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs in the texts of ``docs``: their number, the longest one, and digests of all
+    of them and of the text with every run cut to its first period."""
+    found = docs.select("doc_id", periodic_runs.find_runs(F.col("text")).alias("found"))
+    runs = F.arrays_zip("found.start", "found.length", "found.period")
+    listed = F.transform(runs, lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = F.array_min(F.transform(runs, lambda r: F.struct(
+        (-r["length"]).alias("length"), r["start"].alias("start"), r["period"].alias("period"))))
+    length = -F.col("longest.length")
+    return (found.select("doc_id", F.size(runs).cast("bigint").alias("n_runs"),
+                         longest.alias("longest"),
+                         F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+                         F.sha2("found.kept", 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", "longest.start", length.alias("length"), "longest.period",
+                    F.floor(1000 * length / F.col("longest.period")).alias("exponent_milli"),
+                    "runs_sha256", "collapsed_sha256"))
