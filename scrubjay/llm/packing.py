@@ -15,6 +15,7 @@ empty table gives no batch.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,24 +30,37 @@ from scrubjay.sources.storage import scratch_table
 
 #: How the byte-pair vocabulary's texts are split before merging.
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: White space as ``SPLIT`` knows it, in runs that its look-ahead takes too much memory for.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 #: Sequences of a bucket that one task numbers.
 SHARE = 100_000
 
 
-@lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=2)
+def _encoding(ranks: bytes, split: str) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines())
-    return tiktoken.Encoding("packing", pat_str=SPLIT, special_tokens={},
+    return tiktoken.Encoding("packing", pat_str=split, special_tokens={},
                              mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
 
 
+def count_tokens(text: str, ranks: bytes) -> int:
+    """Tokens of one text. Long runs of white space are taken out first: all of a run but its
+    last character, which can belong to the next word, is always one piece."""
+    encode, total, at = _encoding(ranks, SPLIT).encode_ordinary, 0, 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        total += len(encode(text[at:run.start()]))
+        total += len(_encoding(ranks, r"[\s\S]+").encode_ordinary(text[run.start():end]))
+        at = end
+    return total + len(encode(text[at:] if at else text))
+
+
 def token_count(text: Column, ranks: bytes) -> Column:
     """Tokens of whole texts under a vocabulary file's content."""
     @pandas_udf("bigint")
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = _encoding(ranks).encode_ordinary
         for batch in texts:
-            yield pd.Series([len(encode(t or "")) for t in batch], dtype="int64")
+            yield pd.Series([count_tokens(t or "", ranks) for t in batch], dtype="int64")
 
     return count(text)
 
