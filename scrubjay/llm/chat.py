@@ -6,15 +6,18 @@ missing. A dynamic program over the four places that a chat can be in finds the
 cheapest repair: merging a turn into the one before, changing its role, or putting
 in an empty turn.
 
+The result has a row per turn, however long the chats are: a chat's text is that of its
+turns, put together in order.
+
 Turns are gathered in parts of at most ``PART`` turn numbers. A chat of several parts
 is repaired exactly, too: each part first gives its least cost between any two
 places, these small tables are joined along the chat, and then every part is
 repaired from the place where it begins to the place where it ends.
 
-Defined results: a row that repeats exactly counts once; turns of the same number
-follow by role and text; a missing or unknown role can become any role; a NULL text
-is empty; rows without a chat id are chats of one turn; a missing turn number comes
-first.
+Defined results: turns without a number come first, in the order of the input, and each
+counts; with a number, a row that repeats exactly counts once, and turns of the same number
+follow by role and text; a missing or unknown role can become any role; a NULL text is empty;
+rows without a chat id are chats of one turn; an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -70,7 +73,8 @@ def part_costs(roles: list[int]) -> np.ndarray:
 
 def repaired(roles: list[int], begin: int, end: int | None) -> tuple[float, list[tuple]]:
     """The cheapest repair between two places (``end`` None: to a closed chat): its cost
-    and, per turn, its new role, the role of an empty turn before it, and if it is merged."""
+    and, per turn, its new role, the role of an empty turn before it, if it is merged, and what
+    that costs."""
     costs = [np.where(np.arange(4) == begin, 0.0, np.inf)]
     for role in roles:
         costs.append((costs[-1][:, None] + steps(role)[0]).min(axis=0))
@@ -79,51 +83,55 @@ def repaired(roles: list[int], begin: int, end: int | None) -> tuple[float, list
     for k in range(len(roles), 0, -1):
         table, how = steps(roles[k - 1])
         before = int((costs[k - 1] + table[:, at]).argmin())
-        out.append((at, *how[before, at]))
+        out.append((at, *how[before, at], float(table[before, at])))
         at = before
     return total, out[::-1]
 
 
-def render(texts: list[str], turns: list[tuple], begin: int, closes: bool) -> str:
-    """The repaired turns as marked text. A turn is closed by what follows it, so the parts
-    of a long chat can be put together as they are."""
+def render(texts: list[str], turns: list[tuple], begin: int, closes: bool) -> list[str]:
+    """The repaired turns as marked text, a piece for each. A turn is closed by what follows it,
+    so the pieces of a chat can be put together as they are."""
     out, at = [], begin
 
-    def opened(role: int) -> None:
-        out.append(("<|end|>\n" if at else "") + f"<|{ROLES[role]}|>\n")
+    def opened(role: int) -> str:
+        return ("<|end|>\n" if at else "") + f"<|{ROLES[role]}|>\n"
 
-    for text, (role, inserted, merged) in zip(texts, turns):
+    for text, (role, inserted, merged, _) in zip(texts, turns):
+        piece = ""
         if inserted:
-            opened(inserted)
+            piece = opened(inserted)
             at = inserted
-        if merged:
-            out.append("\n\n")
-        else:
-            opened(role)
+        piece += "\n\n" if merged else opened(role)
         at = role
-        out.append(text)
+        out.append(piece + text)
     while closes and CLOSING[at] > 0:
-        opened(NEXT[at][0])
+        out[-1] += opened(NEXT[at][0])
         at = NEXT[at][0]
-    if closes and at:
-        out.append("<|end|>\n")
-    return "".join(out)
+    if closes:
+        out[-1] += "<|end|>\n"
+    return out
 
 
 def format_chats(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
                  role: str = "role", text: str = "text", part: int = PART) -> DataFrame:
-    """``(conv_id, part, n_turns, n_merged, n_relabelled, n_inserted, cost, rendered)``, a row
-    per chat, or per part of a chat with more than ``part`` turns."""
-    number = F.coalesce(F.floor(F.col(turn) / part), F.lit(0))
-    alone = F.xxhash64(turn, role, text)
-    said = F.struct(F.col(turn).alias("turn"), F.col(role).alias("role"),
-                    F.coalesce(text, F.lit("")).alias("text"))
+    """A row per turn: ``conv_id``; ``part`` and ``place``, which order the turns of a chat; the
+    number in ``turn``; the ``given_role`` and the new ``role``; the role of an empty turn
+    ``inserted`` before it, if any; whether it is ``merged`` into the turn before; the ``cost``
+    of the repair; and the turn as ``rendered``."""
+    # turns without a number keep the order of the input, in parts before all others
+    arrival = F.monotonically_increasing_id()
+    unnumbered = F.when(F.col(turn).isNull() | F.col(conv_id).isNull(), F.col("arrival"))
+    number = F.coalesce(F.floor(F.col(turn) / part),
+                        F.floor(F.col("arrival") / part) - F.lit(1 << 62))
+    said = F.struct(unnumbered.alias("arrival"), F.col(turn).alias("turn"),
+                    F.col(role).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
     parts = scratch_table(
-        turns.groupBy(F.col(conv_id).alias("conv_id"),
-                      F.when(F.col(conv_id).isNull(), alone).otherwise(number).alias("part"))
+        turns.select(conv_id, turn, role, text, arrival.alias("arrival"))
+        .groupBy(F.col(conv_id).alias("conv_id"),
+                 F.when(F.col(conv_id).isNull(), F.col("arrival")).otherwise(number).alias("part"))
         .agg(F.array_sort(F.collect_set(said)).alias("turns"))
-        .select("conv_id", "part", F.col("turns.role").alias("roles"),
-                F.col("turns.text").alias("texts")))
+        .select("conv_id", "part", F.col("turns.turn").alias("numbers"),
+                F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts")))
 
     def tables(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -149,16 +157,20 @@ def format_chats(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
         for batch in batches:
             rows = []
             for r in batch.itertuples(index=False):
-                roles, last = [_role(x) for x in r.roles], bool(r.last)
-                cost, done = repaired(roles, int(r.begin), None if last else int(r.end))
-                rows.append((r.conv_id, r.part, len(roles), sum(m for _, _, m in done),
-                             sum(a != b for a, (b, _, _) in zip(roles, done)),
-                             sum(i > 0 for _, i, _ in done), cost,
-                             render(list(r.texts), done, int(r.begin), last)))
-            yield pd.DataFrame(rows, columns=[
-                "conv_id", "part", "n_turns", "n_merged", "n_relabelled", "n_inserted", "cost",
-                "rendered"]).astype({"conv_id": "Int64"})
-
+                last = bool(r.last)
+                _, done = repaired([_role(x) for x in r.roles], int(r.begin),
+                                   None if last else int(r.end))
+                pieces = render(list(r.texts), done, int(r.begin), last)
+                closing = [0.0] * (len(done) - 1) + [CLOSING[done[-1][0]] if last else 0.0]
+                rows += [(r.conv_id, r.part, place, number, given, ROLES[new],
+                          ROLES[inserted] or None, merged, cost + closed, piece)
+                         for place, (number, given, (new, inserted, merged, cost), closed, piece)
+                         in enumerate(zip(r.numbers, r.roles, done, closing, pieces))]
+            yield pd.DataFrame(rows, columns=names).astype({"conv_id": "Int64", "turn": "Int64"})
+
+    columns = ("conv_id bigint, part bigint, place int, turn bigint, given_role string, "
+               "role string, inserted string, merged boolean, cost double, rendered string")
+    names = [c.split()[0] for c in columns.split(", ")]
     several = (parts.filter(F.col("conv_id").isNotNull()).groupBy("conv_id")
                .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("conv_id"))
     places = (parts.join(several, "conv_id", "left_semi").select("conv_id", "part", "roles")
@@ -167,8 +179,8 @@ def format_chats(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
                                       .alias("run"))
               .mapInPandas(joined, "conv_id bigint, part bigint, begin int, end int, last boolean"))
     return (parts.join(scratch_table(places), ["conv_id", "part"], "left")
-            .select("conv_id", "part", "roles", "texts", F.coalesce("begin", F.lit(BEGIN))
-                    .alias("begin"), F.coalesce("end", F.lit(BEGIN)).alias("end"),
+            .select("conv_id", "part", "numbers", "roles", "texts",
+                    F.coalesce("begin", F.lit(BEGIN)).alias("begin"),
+                    F.coalesce("end", F.lit(BEGIN)).alias("end"),
                     F.coalesce("last", F.lit(True)).alias("last"))
-            .mapInPandas(repair, "conv_id bigint, part bigint, n_turns int, n_merged int, "
-                                 "n_relabelled int, n_inserted int, cost double, rendered string"))
+            .mapInPandas(repair, columns))

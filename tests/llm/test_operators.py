@@ -218,6 +218,17 @@ def test_batches_hold_every_token_once(spark, docs, monkeypatch):
     assert packing.pack(docs.limit(0), tokens).count() == 0
 
 
+def test_long_runs_are_counted():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    plain = packing._encoding(ranks, packing.SPLIT).encode_ordinary
+    for blanks, after in itertools.product((" " * 1000, "\n " * 700, "\x85" * 3000, " " * 999), ("", "x", "\x1c")):
+        text = f"ab{blanks}it's{blanks}{after}"
+        assert packing.count_tokens(text, ranks) == len(plain(text))
+    for sign in " \na":
+        assert packing.count_tokens(sign * 5_000_000, ranks) >= 1_000_000
+
+
 # --- language
 
 def test_language_evidence(spark):
@@ -341,23 +352,47 @@ def test_repair_is_the_cheapest():
         assert chat.repaired(list(roles), 0, None)[0] == plain_repair(list(roles))
 
 
+def chat_texts(found):
+    """Per chat, its rendered text and the cost of its repair."""
+    found = found.toPandas().dropna(subset="conv_id").sort_values(["conv_id", "part", "place"])
+    return {int(c): ("".join(g["rendered"]), g["cost"].sum()) for c, g in found.groupby("conv_id")}
+
+
 def test_chats_of_one_and_many_parts_agree(spark):
     names = ["user", "user", "assistant", None, "system", "assistant", "tool", "user"]
     rows = [(c, t, names[(t * c) % 8], f"t{t}") for c in range(1, 6) for t in range(9)]
-    turns = spark.createDataFrame(rows + rows[:3] + [(None, 0, "user", None), (None, 1, None, "x")],
-                                  "conv_id bigint, turn bigint, role string, text string")
-    whole = chat.format_chats(turns).toPandas()
-    assert whole["conv_id"].isna().sum() == 2 and len(whole) == 7
-    parts = chat.format_chats(turns, part=2).toPandas().dropna(subset="conv_id")
-    parts = parts.sort_values(["conv_id", "part"]).groupby("conv_id")
-    one = whole.dropna(subset="conv_id").sort_values("conv_id")
-    assert parts["cost"].sum().tolist() == one["cost"].tolist()
+    turns = with_clashing_columns(spark.createDataFrame(
+        rows + rows[:3] + [(None, 0, "user", None), (None, 0, "user", None), (None, 1, None, "x")],
+        "conv_id bigint, turn bigint, role string, text string"))
+    found = chat.format_chats(turns)
+    assert found.filter("conv_id IS NULL").count() == 3 and found.count() == len(rows) + 3
+    one, many = chat_texts(found), chat_texts(chat.format_chats(turns, part=2))
+    assert {c: cost for c, (_, cost) in one.items()} == {c: cost for c, (_, cost) in many.items()}
+    for c in range(1, 6):
+        assert one[c][1] == plain_repair([chat._role(names[(t * c) % 8]) for t in range(9)])
     legal = re.compile(r"(system )?(user assistant )+")
-    for text in [*one["rendered"], *parts["rendered"].sum()]:
+    for text, _ in [*one.values(), *many.values()]:
         assert legal.fullmatch("".join(r + " " for r in re.findall(r"<\|(?!end)(\w+)\|>", text)))
+        assert re.findall(r"^t\d", text, re.M) == [f"t{t}" for t in range(9)]
     assert chat.format_chats(turns.limit(0)).count() == 0
 
 
+def test_turns_without_numbers_stay_in_order(spark):
+    said = ["yes", "ok", "yes", "no"] * 3
+    rows = [(1, None, "user", t) for t in said] + [(1, 5, "assistant", "end")] * 2
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    for part in (chat.PART, 3):
+        text, _ = chat_texts(chat.format_chats(turns, part=part))[1]
+        assert re.findall(r"yes|ok|no|end(?!\|)", text) == [*said, "end"]
+
+
+def test_a_long_text_in_a_chat(spark):
+    rows = [(1, 0, "user", "word " * 1_000_000)]
+    text, _ = chat_texts(chat.format_chats(spark.createDataFrame(
+        rows, "conv_id bigint, turn bigint, role string, text string")))[1]
+    assert text == f"<|user|>\n{'word ' * 1_000_000}<|end|>\n<|assistant|>\n<|end|>\n"
+
+
 # --- language model
 
 def test_lattice_sums_all_cuts():
