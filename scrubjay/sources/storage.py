@@ -79,16 +79,16 @@ def _mark_committed(spark: SparkSession, table_dir: str, version: str) -> None:
     fs.create(marker, False).close()
 
 
+def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Paths of all committed versions of a table, oldest first."""
+    committed = sorted(n[len(_COMMIT_PREFIX):] for n in list_names(spark, table_dir)
+                       if n.startswith(_COMMIT_PREFIX))
+    return [f"{table_dir}/v={version}" for version in committed]
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the newest committed version of a table, or None."""
-    fs, jpath = _jvm_fs(spark, table_dir)
-    if not fs.exists(jpath):
-        return None
-    names = [st.getPath().getName() for st in fs.listStatus(jpath)]
-    committed = sorted(n[len(_COMMIT_PREFIX):] for n in names if n.startswith(_COMMIT_PREFIX))
-    if not committed:
-        return None
-    return f"{table_dir}/v={committed[-1]}"
+    return next(reversed(committed_versions(spark, table_dir)), None)
 
 
 def write_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
