@@ -25,7 +25,7 @@ from scrubjay.llm import (
     vector_graph,
     warc,
 )
-from scrubjay.sources.storage import new_folder
+from scrubjay.sources.storage import job_dir, new_folder
 
 
 def _read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -48,6 +48,11 @@ def document_tokens() -> Column:
     return packing.token_count(F.col("text"), _vocabulary("byte_bpe_multi_50k.tiktoken"))
 
 
+def secret_ledger(spark: SparkSession, sf_dir: str) -> str:
+    """The folder that remembers which texts of a corpus were scanned for secrets."""
+    return job_dir(spark, "secret_ledger", sf_dir)
+
+
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth one."""
     return vector_graph.nearest(_read(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
@@ -57,7 +62,7 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets in every document: counts and a digest of the three general kinds, and
     the spans of all kinds."""
     found = secret_scan.find_secrets(_read(spark, sf_dir, "documents"),
-                                     new_folder(spark, "secret_ledger"), keep=("doc_id",))
+                                     secret_ledger(spark, sf_dir), keep=("doc_id",))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
     listed = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

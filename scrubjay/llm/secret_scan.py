@@ -3,8 +3,10 @@
 Every text is addressed by its SHA-256, so a text that many paths or versions
 share is scanned once. The ledger remembers which rule versions each content
 has been scanned with; a later run scans only contents it has not seen, and
-only with rules that are new or changed. Findings are joined back to every row
-that holds the content. All steps are SQL functions and joins.
+only with rules that are new or changed. Each scan is a part of the ledger of its own,
+which counts once it is complete, so a stopped scan leaves nothing behind that later
+ones see. Findings are joined back to every row that holds the content. All steps
+are SQL functions and joins.
 
 Defined results: a NULL text counts as empty; repeated rows each get their
 findings; an empty table gives an empty result; input columns are returned
@@ -18,11 +20,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubjay.sources.storage import exists
+from scrubjay.sources.storage import committed_versions, write_table
 
 SPANS_TYPE = "array<struct<start:bigint,priority:int,kind:string,end:bigint>>"
 #: Matches folded at a time, so that a text with very many matches stays linear.
-FOLD = 1000
+FOLD = 64
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ def _spans(text: Column, rule: Rule, priority: int) -> Column:
     pieces between matches and of the matches themselves, added up."""
     pattern = F.lit(rule.pattern)
     size = lambda s: F.length(s).cast("bigint")
-    matches = F.arrays_zip(
+    found = F.arrays_zip(
         F.transform(F.split(text, rule.pattern, -1), size).alias("gap"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), size).alias("match"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), size).alias("value"))
@@ -86,20 +88,24 @@ def _spans(text: Column, rule: Rule, priority: int) -> Column:
         found = F.when(m["value"] >= rule.min_length, F.array(span)).otherwise(none)
         return F.struct(end.alias("at"), F.concat(acc["spans"], found).alias("spans"))
 
-    def fold(acc: Column, first: Column) -> Column:
-        part = F.aggregate(F.slice(matches, first, FOLD),
-                           F.struct(acc["at"].alias("at"), none.alias("spans")), step)
-        return F.struct(part["at"].alias("at"),
-                        F.concat(acc["spans"], F.array(part["spans"])).alias("spans"))
+    def placed(matches: Column) -> Column:
+        def fold(acc: Column, first: Column) -> Column:
+            part = F.aggregate(F.slice(matches, first, FOLD),
+                               F.struct(acc["at"].alias("at"), none.alias("spans")), step)
+            return F.struct(part["at"].alias("at"),
+                            F.concat(acc["spans"], F.array(part["spans"])).alias("spans"))
 
-    folded = F.aggregate(
-        F.sequence(F.lit(1), F.size(matches), F.lit(FOLD)),
-        F.struct(F.lit(0).cast("bigint").alias("at"),
-                 F.array().cast(f"array<{SPANS_TYPE}>").alias("spans")), fold)
+        return F.flatten(F.aggregate(
+            F.sequence(F.lit(1), F.size(matches), F.lit(FOLD)),
+            F.struct(F.lit(0).cast("bigint").alias("at"),
+                     F.array().cast(f"array<{SPANS_TYPE}>").alias("spans")), fold)["spans"])
+
+    # as the argument of a function, the matches are looked for once, not once per fold
+    folded = F.transform(F.array(found), placed)[0]
     searched = text.rlike(rule.pattern)
     if rule.literal:
         searched = text.contains(rule.literal) & searched
-    return F.when(searched, F.flatten(folded["spans"])).otherwise(none)
+    return F.when(searched, folded).otherwise(none)
 
 
 def _address(text: str) -> Column:
@@ -115,8 +121,9 @@ def scan_unseen(versions: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] =
                              F.coalesce(F.col(text), F.lit("")).alias("content"))
              .groupBy("blob").agg(F.first("content").alias("content")))
     keys = F.array(*[F.lit(r.key) for r in rules])
-    if exists(spark, ledger_dir):
-        seen = (spark.read.parquet(ledger_dir).groupBy("blob")
+    scans = committed_versions(spark, ledger_dir)
+    if scans:
+        seen = (spark.read.parquet(*scans).groupBy("blob")
                 .agg(F.array_distinct(F.flatten(F.collect_list("scanned"))).alias("seen")))
         blobs = (blobs.join(seen, "blob", "left")
                  .withColumn("due", F.array_except(
@@ -126,8 +133,8 @@ def scan_unseen(versions: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] =
         blobs = blobs.withColumn("due", keys)
     spans = [F.when(F.array_contains("due", r.key), _spans(F.col("content"), r, i))
              .otherwise(F.array().cast(SPANS_TYPE)) for i, r in enumerate(rules)]
-    (blobs.select("blob", F.col("due").alias("scanned"), F.concat(*spans).alias("spans"))
-     .write.mode("append").parquet(ledger_dir))
+    write_table(blobs.select("blob", F.col("due").alias("scanned"), F.concat(*spans).alias("spans")),
+                ledger_dir)
 
 
 def find_secrets(versions: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RULES,
@@ -136,15 +143,18 @@ def find_secrets(versions: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] =
     in its text by start, then by the order of ``rules``. Brings the ledger up to date first."""
     scan_unseen(versions, ledger_dir, rules, text)
     current = F.array(*[F.lit(r.key) for r in rules])
-    found = (versions.sparkSession.read.parquet(ledger_dir)
+    spark = versions.sparkSession
+    found = (spark.read.parquet(*committed_versions(spark, ledger_dir))
              .filter((F.size("spans") > 0) & F.arrays_overlap("scanned", current))
              # of a rule's spans, only those that its present version found
              .select("blob", F.expr("filter(spans, s -> exists(scanned, k -> "
                                     f"k IN ({', '.join(repr(r.key) for r in rules)}) "
                                     "AND k LIKE concat(s.kind, '@%')))").alias("spans"))
              .groupBy("blob")
-             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans"))))
-                  .alias("spans")))
+             .agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"))
+             # scans at the same time find the same spans; array_distinct compares all pairs
+             .select("blob", F.expr("filter(spans, (s, i) -> i = 0 OR s <> spans[i - 1])")
+                     .alias("spans")))
     return (versions.select(F.struct(*keep).alias("row"), _address(text).alias("blob"))
             .join(found, "blob", "left")
             .select("row", F.coalesce("spans", F.array().cast(SPANS_TYPE)).alias("spans")))

@@ -31,7 +31,7 @@ from scrubjay.llm import (
     vector_graph,
     warc,
 )
-from scrubjay.sources.storage import new_folder
+from scrubjay.sources.storage import committed_versions, new_folder
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "tu", "re", "so") for b in ("n", "ra", "vel", "st", "do")]
 
@@ -83,6 +83,10 @@ def test_secret_spans_match_plain_search(spark):
     assert got == {i: plain_spans(t or "") for i, t in enumerate(SECRETS + SECRETS[:4])}
 
 
+def ledger_rows(spark, ledger):
+    return spark.read.parquet(*committed_versions(spark, ledger))
+
+
 def test_ledger_scans_only_what_is_new(spark):
     ledger = new_folder(spark, "ledger")
     first = spark.createDataFrame([("a", "token=abcdefg"), ("b", "nothing")], "p string, text string")
@@ -90,11 +94,34 @@ def test_ledger_scans_only_what_is_new(spark):
     more = first.union(spark.createDataFrame([("c", "token=abcdefg"), ("d", "new")], first.schema))
     assert [len(r.spans) for r in secret_scan.find_secrets(more, ledger).orderBy("row.p").collect()] \
         == [1, 0, 1, 0]
-    assert spark.read.parquet(ledger).count() == 3
+    assert ledger_rows(spark, ledger).count() == 3
     changed = (secret_scan.Rule("assign", "n[a-z]+", version=2), *secret_scan.RULES[1:])
     found = secret_scan.find_secrets(more, ledger, changed).orderBy("row.p").collect()
     assert [len(r.spans) for r in found] == [0, 1, 0, 1]
-    assert spark.read.parquet(ledger).filter(F.size("scanned") == 1).count() == 3
+    assert ledger_rows(spark, ledger).filter(F.size("scanned") == 1).count() == 3
+
+
+def test_ledger_survives_a_stopped_scan(spark):
+    ledger = new_folder(spark, "ledger")
+    texts = spark.createDataFrame([("token=abcdefg",)], "text string")
+    with pytest.raises(Exception, match="stopped"):
+        secret_scan.find_secrets(texts.withColumn("text", F.raise_error(F.lit("stopped"))), ledger)
+    assert len(secret_scan.find_secrets(texts, ledger).first().spans) == 1
+    assert secret_scan.find_secrets(texts.limit(0), new_folder(spark, "ledger")).count() == 0
+
+
+def test_digest_of_document_secrets(spark, tmp_path):
+    texts = [*SECRETS, "token=abcdef " * 40_000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    for _ in range(2):  # from an empty ledger, then from a full one
+        rows = {r.doc_id: r for r in queries.document_secrets(spark, str(tmp_path)).collect()}
+        for i, text in enumerate(texts):
+            spans = plain_spans(text or "")
+            listed = ",".join(f"{kind}:{a}:{b}" for a, _, kind, b in spans)
+            kinds = collections.Counter(s[2] for s in spans)
+            assert tuple(rows[i]) == (i, kinds["assign"], kinds["access"], kinds["hex"],
+                                      hashlib.sha256(listed.encode()).hexdigest(), listed)
 
 
 def test_redaction_removes_overlapping_spans(spark):
