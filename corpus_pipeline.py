@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.llm import decontamination, language, near_duplicates, packing, queries, secret_scan
-from scrubjay.sources.storage import new_folder, scratch_table
+from scrubjay.sources.storage import scratch_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; every document stays."""
-    found = secret_scan.find_secrets(docs, new_folder(spark, "secret_ledger"))
+    found = secret_scan.find_secrets(docs, queries.secret_ledger(spark, sf_dir))
     clean = secret_scan.redacted(F.col("row.text"), F.col("spans"))
     changed = {"text": clean, "n_chars": F.when(F.size("spans") > 0, F.length(clean))
                .otherwise(F.col("row.n_chars")).cast("bigint")}
