@@ -16,7 +16,13 @@ from scrubjay.functions import text as tx
 from scrubjay.operators.integrity import check_primary_key, orphan_keys
 from scrubjay.operators.rules import FINDINGS_COLUMNS, Rule, finding, rule_findings, union_all
 from scrubjay.plans import defaults as d
-from scrubjay.plans.customers import CUSTOMER_TABLE, audit_customer_findings, build_clean_customers
+from scrubjay.plans.customers import (
+    CUSTOMER_TABLE,
+    audit_customer_findings,
+    build_clean_customers,
+    customer_repairs,
+    customer_rules,
+)
 from scrubjay.plans.exports import ShopExports, as_of
 from scrubjay.plans.orders import (
     ORDER_TABLE,
@@ -24,6 +30,8 @@ from scrubjay.plans.orders import (
     build_clean_orders,
     duplicate_key_finding,
     no_region_finding,
+    order_repairs,
+    order_rules,
 )
 from scrubjay.plans.regions import REGION_TABLE, audit_region_findings, build_clean_regions
 from scrubjay.sources import storage
@@ -127,14 +135,25 @@ def before_findings(ex: ShopExports, as_of_col: Column) -> DataFrame:
                       audit_region_findings(regions, orders)])
 
 
-def _never(c: str) -> Column:
-    # the rule reads raw text; a typed cleaned column has no text form to break it
-    return F.lit(False) & F.col(c).isNull()
+#: Rules on text that cleaning turns into a date or a number.
+TEXT_RULES = {"hyphen_format", "unparseable", "non_iso"}
+
+
+def lost_text_findings(ex: ShopExports, as_of_col: Column) -> DataFrame:
+    """The rules that only raw text can break, counted where the value was lost: raw rows that
+    break the rule and have no cleaned value."""
+    def lost(rules: list[Rule], repairs: dict[str, Column]) -> list[Rule]:
+        return [Rule(r.column_name, r.rule, r.predicate & repairs[f"{r.column_name}_clean"].isNull())
+                for r in rules if r.rule in TEXT_RULES]
+
+    return rule_findings(ex.orders(), ORDER_TABLE, lost(order_rules(), order_repairs())).unionByName(
+        rule_findings(ex.customers(), CUSTOMER_TABLE,
+                      lost(customer_rules(as_of_col), customer_repairs(as_of_col))))
 
 
-def after_findings(t: CleanTables, as_of_col: Column) -> DataFrame:
-    """The audit rules re-run on the cleaned column of each raw column that has
-    one, reported under the raw (table, column, rule)."""
+def after_findings(ex: ShopExports, t: CleanTables, as_of_col: Column) -> DataFrame:
+    """The audit rules after cleaning, reported under the raw (table, column, rule): on the
+    cleaned columns, or for rules on raw text as in :func:`lost_text_findings`."""
     o, c, r = t.orders, t.customers, t.regions
     order_rules = [
         Rule("order_id", "blank_value", tx.is_blank("order_id_clean")),
@@ -145,15 +164,11 @@ def after_findings(t: CleanTables, as_of_col: Column) -> DataFrame:
         Rule("account_creation_method", "blank_value",
              tx.is_blank("account_creation_method_clean")),
         Rule("country_code", "blank_value", tx.is_blank("country_code_clean")),
-        Rule("purchase_ts", "hyphen_format", _never("purchase_ts_clean")),
-        Rule("purchase_ts", "unparseable", _never("purchase_ts_clean")),
-        Rule("ship_ts", "unparseable", _never("ship_ts_clean")),
         Rule("ship_ts", "shipped_before_purchase",
              F.col("ship_ts_clean") < F.col("purchase_ts_clean")),
         Rule("product_name", "misspelt_name",
              F.col("product_name_clean").startswith(d.MISSPELT_PREFIX)),
         Rule("usd_price", "zero_price", F.col("usd_price_clean") == 0),
-        Rule("usd_price", "unparseable", _never("usd_price_clean")),
         Rule("marketing_channel", "unknown_value", F.col("marketing_channel_clean") == d.UNKNOWN),
         Rule("account_creation_method", "unknown_value",
              F.col("account_creation_method_clean") == d.UNKNOWN),
@@ -177,7 +192,11 @@ def after_findings(t: CleanTables, as_of_col: Column) -> DataFrame:
     ])
     name, email, phone = F.col("name_clean"), F.col("email_clean"), F.col("phone_number_clean")
     birth, reg = F.col("birth_date_clean"), F.col("registration_date_clean")
-    customer_rules = [
+    address = F.concat("address_street_clean", F.lit(", "), "address_city_clean")
+    cleaned_customer_rules = [
+        Rule("address", "upper_case", tx.is_upper(address)),
+        Rule("address", "lower_case", tx.is_lower(address)),
+        Rule("address", "excess_commas", tx.count_char(address, ",") > 1),
         Rule("name", "upper_case", tx.is_upper(name)),
         Rule("name", "lower_case", tx.is_lower(name)),
         Rule("name", "comma", name.contains(",")),
@@ -193,7 +212,6 @@ def after_findings(t: CleanTables, as_of_col: Column) -> DataFrame:
         Rule("birth_date", "placeholder", birth == F.lit(d.BIRTH_PLACEHOLDER).cast("date")),
         Rule("birth_date", "future", birth > as_of_col),
         Rule("registration_date", "future", reg > as_of_col),
-        Rule("registration_date", "non_iso", _never("registration_date_clean")),
         Rule("registration_date", "before_birth", reg < birth),
         Rule("bonus_member", "nonstandard", ~F.col("bonus_member_clean").isin("Yes", "No")),
     ]
@@ -208,7 +226,8 @@ def after_findings(t: CleanTables, as_of_col: Column) -> DataFrame:
     ]
     return union_all([
         ordered,
-        rule_findings(c, CUSTOMER_TABLE, customer_rules),
+        rule_findings(c, CUSTOMER_TABLE, cleaned_customer_rules),
+        lost_text_findings(ex, as_of_col),
         duplicate_key_finding(c, CUSTOMER_TABLE, "user_id", skip_blank=False),
         rule_findings(r, REGION_TABLE, region_rules),
         duplicate_key_finding(r, REGION_TABLE, "country_code", skip_blank=False),
@@ -267,6 +286,6 @@ def quality_log(spark: SparkSession, tables_dir: str, as_of_date: str | None = N
     base = ex.job_dir("quality_log", as_of_date)
     t = build_clean_tables(ex, as_of_date, base)
     a = as_of(as_of_date)
-    log = build_quality_log(before_findings(ex, a), after_findings(t, a),
+    log = build_quality_log(before_findings(ex, a), after_findings(ex, t, a),
                             recheck_findings(t, a), ex.notes())
     return storage.write_and_read(log, f"{base}/quality_log")

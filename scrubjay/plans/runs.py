@@ -110,7 +110,7 @@ def full_cleaning_run(spark: SparkSession, tables_dir: str, as_of_date: str | No
         return _summary(spark, {}, None)
     recheck = _step(spark, f"{run}/recheck_findings", lambda: quality.recheck_findings(t, a))
     log = _step(spark, f"{run}/quality_log", lambda: quality.build_quality_log(
-        before, quality.after_findings(t, a), recheck, ex.notes()))
+        before, quality.after_findings(ex, t, a), recheck, ex.notes()))
     tables = {quality.ORDERS_CLEAN: orders, quality.CUSTOMERS_CLEAN: customers,
               quality.REGIONS_CLEAN: regions, "quality_log": log}
     return _summary(spark, tables, keys)
