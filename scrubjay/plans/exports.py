@@ -15,6 +15,7 @@ from scrubjay.sources.tables import (
     CUSTOMERS,
     DIALLING,
     NOTES,
+    OLD_CUSTOMERS,
     ORDERS,
     REGIONS,
     VISITS,
@@ -37,6 +38,9 @@ class ShopExports:
     def customers(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, CUSTOMERS)
 
+    def old_customers(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, OLD_CUSTOMERS)
+
     def regions(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, REGIONS)
 

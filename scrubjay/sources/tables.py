@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 ORDERS = "shop_orders"
 CUSTOMERS = "shop_customers"
+OLD_CUSTOMERS = "old_customers"
 REGIONS = "country_regions"
 DIALLING = "dialling_codes"
 NOTES = "issue_notes"
@@ -45,6 +46,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         + [T.StructField("loaded_at", T.TimestampNTZType(), True)]
     ),
     CUSTOMERS: _text_schema(CUSTOMER_COLUMNS),
+    OLD_CUSTOMERS: _text_schema(CUSTOMER_COLUMNS),
     REGIONS: _text_schema(REGION_COLUMNS),
     DIALLING: _text_schema(DIALLING_COLUMNS),
     NOTES: _text_schema(NOTE_COLUMNS),
