@@ -8,7 +8,8 @@ stay lead in different directions. A query walks every shard's graph with a beam
 the shards' best are merged. Scores are computed anew in double precision.
 
 Largest inner product becomes least distance by one more coordinate, which gives all
-vectors of a shard the same length. Equal vectors of a shard share one place in the
+vectors of a graph the same length. That coordinate would outweigh the others where
+lengths differ much, so a shard has a graph for each layer of similar lengths. Equal vectors of a shard share one place in the
 graph, so copies neither crowd the beam nor hide each other.
 
 Defined results: vectors that are NULL, zero, or hold NULL or non-finite numbers take
@@ -38,6 +39,8 @@ RELAXED = 1.2
 #: Vectors of a shard, and queries sent to all tasks at once.
 SHARD_ROWS = 20_000
 QUERY_BLOCK = 20_000
+#: How many times longer than its shortest vector a layer's longest may be.
+LAYER_RATIO = 1.2
 #: Searches that walk side by side.
 SIDE_BY_SIDE = 2048
 
@@ -154,8 +157,20 @@ def _link_back(points: np.ndarray, graph: np.ndarray, batch: np.ndarray) -> None
         graph[own[some]] = kept
 
 
+def layers(vectors: np.ndarray) -> Iterator[np.ndarray]:
+    """Places of vectors of similar length, and of at least as many as a search can start from."""
+    length = np.linalg.norm(vectors.astype(np.float64), axis=1)
+    order, at = np.argsort(length, kind="stable"), 0
+    length = length[order]
+    while at < len(order):
+        end = np.searchsorted(length, length[at] * LAYER_RATIO, side="right")
+        end = max(end, at + BUILD_BEAM)
+        yield order[at:end]
+        at = end
+
+
 def _packed(ids: np.ndarray, vectors: np.ndarray, limit: int) -> bytes:
-    """A shard's graph over its distinct vectors, as the content of one file. Of equal
+    """A graph over the distinct ``vectors`` of a layer, as the content of one file. Of equal
     vectors, the ``limit`` smallest ids are those that a result can hold."""
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
@@ -184,8 +199,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, vec_id: str = "vec
     """``(query_id, rank, vec_id, score)``: for each row of ``vectors`` that ``queries``
     selects, its ``k`` nearest other rows found."""
     def index(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
-        packed = _packed(shard["vec_id"].to_numpy(), np.stack(shard["vector"]), k + 1)
-        return pd.DataFrame({"dim": [key[0]], "graph": [packed]})
+        ids, points = shard["vec_id"].to_numpy(), np.stack(shard["vector"])
+        packed = [_packed(ids[some], points[some], k + 1) for some in layers(points)]
+        return pd.DataFrame({"dim": key[0], "graph": packed})
 
     usable = (vectors.filter(_usable(F.col(vector)) & F.col(vec_id).isNotNull())
               .select(F.col(vec_id).cast("bigint").alias("vec_id"), F.col(vector).alias("vector"),
@@ -209,7 +225,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, vec_id: str = "vec
             for batch in batches:
                 for dim, packed in zip(batch["dim"], batch["graph"]):
                     if dim in sent.value:
-                        yield from search_shard(packed, *sent.value[dim], k)
+                        yield from search_layer(packed, *sent.value[dim], k)
 
         return graphs.repartition(shards).mapInPandas(
             search, "query_id bigint, query_key int, vec_id bigint, score double")
@@ -222,13 +238,13 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, vec_id: str = "vec
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def search_shard(packed: bytes, query_ids: np.ndarray, queries: np.ndarray, k: int
+def search_layer(packed: bytes, query_ids: np.ndarray, queries: np.ndarray, k: int
                  ) -> Iterator[pd.DataFrame]:
-    """The ``k`` nearest of each query in one shard. ``query_key`` tells queries apart that
+    """The ``k`` nearest of each query in one graph. ``query_key`` tells queries apart that
     have the same id but another vector."""
-    shard = np.load(io.BytesIO(packed))
-    ids, first, vectors = shard["ids"], shard["first"], shard["vectors"].astype(np.float64)
-    points, graph, start = shard["points"], shard["graph"], shard["start"]
+    layer = np.load(io.BytesIO(packed))
+    ids, first, vectors = layer["ids"], layer["first"], layer["vectors"].astype(np.float64)
+    points, graph, start = layer["points"], layer["graph"], layer["start"]
     keys = pd.Series(query_ids).groupby(query_ids).cumcount().to_numpy()
     for at in range(0, len(queries), SIDE_BY_SIDE):
         some = queries[at:at + SIDE_BY_SIDE]

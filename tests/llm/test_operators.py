@@ -481,6 +481,22 @@ def test_nearest_vectors(spark):
     assert set(got.query_id) == set(range(0, 600, 20))
 
 
+@pytest.mark.parametrize("spread", [0.0, 0.3, 0.8])
+def test_recall_with_unequal_lengths(spark, spread):
+    draw = np.random.default_rng(8)
+    made = draw.normal(size=(6000, 48)) * np.exp(draw.normal(size=(6000, 1)) * spread)
+    table = with_clashing_columns(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(made)], "vec_id bigint, embedding array<double>"))
+    got = vector_graph.nearest(table, F.col("vec_id") % 100 == 0).toPandas().groupby("query_id")["vec_id"]
+    found = 0
+    for i, ids in got:
+        score = made @ made[i]
+        score[i] = -np.inf
+        found += len(set(np.argsort(-score)[:20]) & set(ids))
+    assert found >= 0.9 * 60 * 20
+    assert vector_graph.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
 def test_many_neighbours_are_found(spark):
     made = np.random.default_rng(6).normal(size=(400, 12))
     table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(made)],
