@@ -5,7 +5,8 @@ its vectors in a directed graph, inserted in growing batches: a greedy search fr
 central vector proposes neighbours, and relaxed pruning drops a proposal that is
 clearly nearer to an accepted neighbour than to the vector itself, so the edges that
 stay lead in different directions. A query walks every shard's graph with a beam and
-the shards' best are merged. Scores are computed anew in double precision.
+the shards' best are merged. The tasks that hold a graph read the queries from files, a
+few at a time. Scores are computed anew in double precision.
 
 Largest inner product becomes least distance by one more coordinate, which gives all
 vectors of a graph the same length. That coordinate would outweigh the others where
@@ -25,6 +26,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyarrow import fs
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,9 +39,8 @@ DEGREE, PLACES = 32, 48
 #: Beam of a search while building, and for a query.
 BUILD_BEAM, BEAM = 64, 96
 RELAXED = 1.2
-#: Vectors of a shard, and queries sent to all tasks at once.
+#: Vectors of a shard.
 SHARD_ROWS = 20_000
-QUERY_BLOCK = 20_000
 #: How many times longer than its shortest vector a layer's longest may be.
 LAYER_RATIO = 1.2
 #: Searches that walk side by side.
@@ -207,59 +209,55 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, vec_id: str = "vec
               .select(F.col(vec_id).cast("bigint").alias("vec_id"), F.col(vector).alias("vector"),
                       F.size(vector).alias("dim"), F.coalesce(queries, F.lit(False)).alias("asks"))
               .distinct())
-    total, asking = usable.agg(F.count(F.lit(1)), F.count_if("asks")).first()
-    shards = max(1, math.ceil(total / shard_rows))
+    shards = max(1, math.ceil(usable.count() / shard_rows))
     graphs = scratch_table(
         usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
         .groupBy("dim", "shard").applyInPandas(index, "dim int, graph binary"))
-    blocks = max(1, math.ceil(asking / QUERY_BLOCK))
-    asked = usable.filter("asks").withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
-
-    def answers(number: int) -> DataFrame:
-        rows = asked.filter(F.col("block") == number).select("vec_id", "dim", "vector").toPandas()
-        sent = vectors.sparkSession.sparkContext.broadcast(
-            {dim: (part["vec_id"].to_numpy(), np.stack(part["vector"]))
-             for dim, part in rows.groupby("dim")})
-
-        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for dim, packed in zip(batch["dim"], batch["graph"]):
-                    if dim in sent.value:
-                        yield from search_layer(packed, *sent.value[dim], k)
-
-        return graphs.repartition(shards).mapInPandas(
-            search, "query_id bigint, query_key int, vec_id bigint, score double")
-
-    found = answers(0)
-    for number in range(1, blocks):
-        found = found.union(answers(number))
+    # the key tells queries apart that have the same id but another vector
+    asked = scratch_table(usable.filter("asks").select(
+        "vec_id", F.xxhash64("vector").alias("query_key"), "dim", "vector")).inputFiles()
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for dim, packed in zip(batch["dim"], batch["graph"]):
+                layer = dict(np.load(io.BytesIO(packed)))
+                for queries in _read_queries(asked, dim):
+                    yield search_layer(layer, queries, k)
+
+    found = graphs.repartition(shards).mapInPandas(
+        search, "query_id bigint, query_key bigint, vec_id bigint, score double")
     best = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def search_layer(packed: bytes, query_ids: np.ndarray, queries: np.ndarray, k: int
-                 ) -> Iterator[pd.DataFrame]:
-    """The ``k`` nearest of each query in one graph. ``query_key`` tells queries apart that
-    have the same id but another vector."""
-    layer = np.load(io.BytesIO(packed))
-    ids, first, vectors = layer["ids"], layer["first"], layer["vectors"].astype(np.float64)
-    points, graph, start = layer["points"], layer["graph"], layer["start"]
-    keys = pd.Series(query_ids).groupby(query_ids).cumcount().to_numpy()
-    for at in range(0, len(queries), SIDE_BY_SIDE):
-        some = queries[at:at + SIDE_BY_SIDE]
-        level = np.hstack([some, np.zeros((len(some), 1), some.dtype)]).astype(np.float32)
-        near, _ = beam_search(points, graph, start, level, max(BEAM, 2 * k))
-        rows = []
-        for number, (places, query) in enumerate(zip(near, some.astype(np.float64)), at):
-            places = places[places >= 0]
-            scores = vectors[places] @ query
-            copies = np.diff(first)[places]
-            found = np.concatenate([ids[first[p]:first[p + 1]] for p in places])
-            scores = np.repeat(scores, copies)
-            other = found != query_ids[number]
-            found, scores = found[other], scores[other]
-            best = np.lexsort((found, -scores))[:k]
-            rows.append(pd.DataFrame({"query_id": query_ids[number], "query_key": keys[number],
-                                      "vec_id": found[best], "score": scores[best]}))
-        yield pd.concat(rows)
+def _read_queries(files: list[str], dim: int) -> Iterator[pd.DataFrame]:
+    """The queries of ``dim`` dimensions in Parquet files on shared storage, in parts."""
+    for uri in files:
+        store, path = fs.FileSystem.from_uri(uri)
+        with store.open_input_file(path) as file:
+            for part in ParquetFile(file).iter_batches(SIDE_BY_SIDE):
+                queries = part.to_pandas()
+                queries = queries[queries["dim"] == dim]
+                if len(queries):
+                    yield queries
+
+
+def search_layer(layer: dict[str, np.ndarray], queries: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` nearest of each query in one graph."""
+    ids, first, vectors = layer["ids"], layer["first"], layer["vectors"]
+    asked = np.stack(queries["vector"])
+    level = np.hstack([asked, np.zeros((len(asked), 1), asked.dtype)]).astype(np.float32)
+    near, _ = beam_search(layer["points"], layer["graph"], layer["start"], level, max(BEAM, 2 * k))
+    rows = []
+    for query_id, key, places, query in zip(queries["vec_id"], queries["query_key"], near,
+                                            asked.astype(np.float64)):
+        places = places[places >= 0]
+        scores = np.repeat(vectors[places].astype(np.float64) @ query, np.diff(first)[places])
+        found = np.concatenate([ids[first[p]:first[p + 1]] for p in places])
+        other = found != query_id
+        found, scores = found[other], scores[other]
+        best = np.lexsort((found, -scores))[:k]
+        rows.append(pd.DataFrame({"query_id": query_id, "query_key": key, "vec_id": found[best],
+                                  "score": scores[best]}))
+    return pd.concat(rows)
