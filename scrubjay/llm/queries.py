@@ -79,6 +79,14 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
                         (F.col("language") != language.UNKNOWN).alias("accepted"))
 
 
+def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The likeliest language of every web page, from its text, the language that its markup
+    declares, its host and the suffix of its address."""
+    pages = language.page_evidence(_read(spark, sf_dir, "pages"))
+    found = language.identify(pages, keep=("page_id", "lang"))
+    return found.select("row.page_id", F.col("row.lang").alias("declared"), "language", "confidence")
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with its best place there."""
     found = decontamination.benchmark_matches(F.col("text"), _read(spark, sf_dir, "benchmark"))

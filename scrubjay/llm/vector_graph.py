@@ -10,8 +10,9 @@ few at a time. Scores are computed anew in double precision.
 
 Largest inner product becomes least distance by one more coordinate, which gives all
 vectors of a graph the same length. That coordinate would outweigh the others where
-lengths differ much, so a shard has a graph for each layer of similar lengths. Equal vectors of a shard share one place in the
-graph, so copies neither crowd the beam nor hide each other.
+lengths differ much, so a shard has a graph for each layer of similar lengths. Equal
+vectors of a layer share one place in its graph, so copies neither crowd the beam nor
+hide each other.
 
 Defined results: vectors that are NULL, zero, or hold NULL or non-finite numbers take
 no part; exact repeats of a row count once; vectors of different length never meet;
