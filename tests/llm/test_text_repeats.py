@@ -163,9 +163,8 @@ def plain_runs(words, exponent=4, shortest=6):
             while j + q < size and words[j] == words[j + q]:
                 j += 1
             length = j - i + q
-            smaller = any(all(words[k] == words[k + p] for k in range(i, i + length - p))
-                          for p in range(1, q))
-            if j > i and length >= max(shortest, exponent * q) and not smaller:
+            if j > i and length >= max(shortest, exponent * q) and not any(
+                    words[i:i + length - p] == words[i + p:i + length] for p in range(1, q)):
                 found.append((i, length, q))
             i = j + 1
     return sorted(found, key=lambda r: (r[0], r[2]))
