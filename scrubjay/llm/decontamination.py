@@ -10,9 +10,11 @@ as often as they occur.
 Windows that share too few shingles with the benchmark to reach the similarity are
 left out before hashing; that follows from the similarity itself and loses nothing.
 
-Defined results: letters count in lower case and marks do not count; items with
-fewer words than a shingle match nothing; NULL and empty texts hold no passage; an
-item that occurs several times in a document is reported once, at its best place.
+Defined results: letters count in lower case and marks do not count; an item with
+fewer words than a shingle is found where just these words follow each other, one
+without any word never; NULL and empty texts hold no passage; an item that occurs
+several times in a document is reported once, at its best place; of items with equal
+texts each is reported, a repeated row of the benchmark once.
 """
 
 from __future__ import annotations
@@ -55,12 +57,11 @@ def word_numbers(text: str | None) -> np.ndarray:
     return np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), first)
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """A number for each run of ``SHINGLE`` words, in order."""
-    words = word_numbers(text)
-    count = max(0, len(words) - SHINGLE + 1)
+def shingles(words: np.ndarray, width: int = SHINGLE) -> np.ndarray:
+    """A number for each run of ``width`` words, in order."""
+    count = max(0, len(words) - width + 1)
     mixed = np.zeros(count, dtype="u8")
-    for k in range(SHINGLE):
+    for k in range(width):
         mixed = (mixed ^ words[k:k + count]) * STIR
         mixed ^= mixed >> np.uint64(32)
     return mixed
@@ -85,8 +86,15 @@ class Benchmark:
     """Items with an index of their fingerprints by block."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        made = [(key, shingles(text)) for key, text in items]
-        self.items = [(key, s, Counter(s.tolist())) for key, s in made if len(s)]
+        words = [(key, word_numbers(text)) for key, text in items]
+        made = [(key, shingles(w)) for key, w in words if len(w) >= SHINGLE]
+        self.items = [(key, s, Counter(s.tolist())) for key, s in made]
+        #: Per number of words, the items too short for a shingle, by the number of their words.
+        self.short: dict[int, dict[int, list]] = {}
+        for key, w in words:
+            if 0 < len(w) < SHINGLE:
+                same = self.short.setdefault(len(w), {})
+                same.setdefault(int(shingles(w, len(w))[0]), []).append(key)
         self.length = np.array([len(s) for _, s, _ in self.items], dtype=np.int64)
         of_length: dict[int, list] = {}
         for _, found, _ in self.items:
@@ -129,8 +137,20 @@ class Benchmark:
         apart = np.bitwise_count(prints[pairs[:, 0]] ^ self.prints[pairs[:, 1]]).sum(axis=1)
         return pairs[apart <= RADIUS]
 
+    def short_matches(self, words: np.ndarray) -> list[dict]:
+        """Items too short for a shingle, each where it occurs first."""
+        out = []
+        for width, items in sorted(self.short.items()):
+            found = shingles(words, width)
+            places = np.nonzero(_among(found, np.array(sorted(items), dtype="u8")))[0]
+            values, first = np.unique(found[places], return_index=True)
+            out += [{"item_id": key, "similarity": 1.0, "first_word": int(start), "n_words": width}
+                    for value, start in zip(values.tolist(), places[first]) for key in items[value]]
+        return out
+
     def matches(self, text: str | None) -> list[dict]:
-        found = shingles(text)
+        words = word_numbers(text)
+        found = shingles(words)
         places = self.shared(found)
         best: dict[int, tuple] = {}
         for length, own in self.by_length.items() if len(places) else ():
@@ -154,7 +174,7 @@ class Benchmark:
                         best[item] = (similarity, start, key)
         return [{"item_id": key, "similarity": similarity, "first_word": start,
                  "n_words": int(self.length[item]) + SHINGLE - 1}
-                for item, (similarity, start, key) in sorted(best.items())]
+                for item, (similarity, start, key) in sorted(best.items())] + self.short_matches(words)
 
 
 def _search(items: list[tuple[int, str]]):
@@ -173,6 +193,6 @@ def benchmark_matches(text: Column, benchmark: DataFrame, item_id: str = "item_i
     """The benchmark items found in ``text``, as an array of ``MATCHES``."""
     passes = benchmark.count() // ITEMS_AT_ONCE + 1
     share = F.pmod(F.xxhash64(item_id, item_text), F.lit(passes))
-    items = benchmark.select(item_id, item_text)
+    items = benchmark.select(item_id, item_text).distinct()
     return F.concat(*[_search([tuple(r) for r in items.filter(share == number).collect()])(text)
                       for number in range(passes)])

@@ -34,9 +34,9 @@ from scrubjay.llm.letters import BLANK, slots
 from scrubjay.sources.storage import scratch_table
 
 MAX_LABELLED = 20_000
-#: Words and stems that the regression may weigh, and how far a feature's share among
-#: toxic documents must lie from chance, as a likelihood ratio (15: one in 10,000).
-FEATURES, LEAST_RATIO = 4000, 15.0
+#: The regression weighs words and stems whose share among toxic documents lies this far from
+#: chance, as a likelihood ratio (15: one in 10,000).
+LEAST_RATIO = 15.0
 STEMS = (4, 5)
 BITS = 16
 
@@ -249,9 +249,10 @@ def learn(docs: DataFrame, labels: DataFrame,
     ratio = sum((term(found[y], n, docs_with)
                  + term(n - found[y], n, clean + toxic - docs_with) for y, n in both.items()),
                 F.lit(0))
+    # few, as at most MAX_LABELLED documents are weighed
     telling = (known.select("label", F.explode("features").alias("feature")).groupBy("feature")
                .agg((2 * ratio).alias("ratio")).filter(F.col("ratio") >= LEAST_RATIO)
-               .orderBy(F.desc("ratio"), "feature").limit(FEATURES))
+               .orderBy(F.desc("ratio"), "feature"))
     names = {r[0]: i for i, r in enumerate(telling.select("feature").collect())}
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -220,6 +220,61 @@ def test_passages_are_found_and_clean_texts_are_not():
     assert not index.matches(prose(902, 3000)) and not decontamination.Benchmark([]).matches("a")
 
 
+def plain_best(text, item, width=5):
+    """Best similarity of an item to any window of as many words, by word shingles."""
+    runs = lambda w: collections.Counter(tuple(w[i:i + width]) for i in range(len(w) - width + 1))
+    words, own = text.split(), item.split()
+    asked = runs(own)
+    return max(((runs(words[i:i + len(own)]) & asked).total()
+                / (runs(words[i:i + len(own)]) | asked).total()
+                for i in range(len(words) - len(own) + 1)), default=0)
+
+
+def test_passages_match_a_plain_search():
+    draw = random.Random(5)
+    items = [(i, prose(200 + i, draw.randint(5, 60))) for i in range(40)]
+    items.append((40, " ".join(["ka lo"] * 10)))
+    index = decontamination.Benchmark(items)
+    found = missed = 0
+    for seed in range(100):
+        words = draw.choice(items)[1].split()
+        for _ in range(draw.randint(0, 4)):
+            words[draw.randrange(len(words))] = draw.choice(WORDS)
+        text = f"{prose(seed, 30)} {' '.join(words)} {prose(seed + 500, 30)}"
+        got = {m["item_id"]: m["similarity"] for m in index.matches(text)}
+        for key, item in items:
+            best = plain_best(text, item)
+            if key in got:
+                assert got[key] == pytest.approx(best) and best >= 0.8
+                found += 1
+            else:
+                missed += best >= 0.8
+                assert best < 0.85
+    assert found > 20 and missed <= 1
+
+
+def test_items_shorter_than_a_shingle():
+    index = decontamination.Benchmark([(1, "Mi tu?"), (2, "mi tu"), (3, "ka"), (4, "!"), (5, "so re lo mi")])
+    found = lambda text: [(m["item_id"], m["first_word"], m["n_words"]) for m in index.matches(text)]
+    assert found("lo mi, tu mi tu") == [(1, 1, 2), (2, 1, 2)]
+    assert found("ka") == [(3, 0, 1)] and found("so re lo mi") == [(5, 0, 4)]
+    assert found("mi lo tu kan") == found("") == found(None) == []
+
+
+def test_benchmark_tables(spark):
+    """Repeated rows, equal items, NULLs, clashing columns and empty tables."""
+    item = prose(300, 20)
+    benchmark = spark.createDataFrame([(1, item), (1, item), (2, item), (3, None)], "item_id long, text string")
+    docs = with_clashing_columns(spark.createDataFrame(
+        [(1, f"ka {item}"), (1, f"ka {item}"), (2, None), (3, ""), (None, item)], "doc_id long, text string"))
+    find = lambda docs, items: docs.select(
+        "*", decontamination.benchmark_matches(F.col("text"), items).alias("found"))
+    rows = find(docs, benchmark).collect()
+    assert [sorted(m.item_id for m in r.found) for r in rows] == [[1, 2], [1, 2], [], [], [1, 2]]
+    assert all(not r.found for r in find(docs, benchmark.limit(0)).collect())
+    assert find(docs.limit(0), benchmark).count() == 0
+
+
 # --- packing
 
 def test_boundaries_are_optimal():
