@@ -26,11 +26,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark. Items of a few words, which any text may
+    hold by chance, drop none."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = decontamination.benchmark_matches(F.col("text"), benchmark)
     return (docs.select(F.struct("*").alias("row"), found.alias("found"))
-            .filter(F.size("found") == 0).select("row.*"))
+            .filter(~F.exists("found", lambda m: m["n_words"] >= decontamination.SHINGLE))
+            .select("row.*"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
