@@ -20,7 +20,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from functools import lru_cache
 from itertools import groupby
 
@@ -56,6 +56,7 @@ WORDS_AT_ONCE = 300_000
 MARKS = ".,;:!?\"'()[]<>-_*"
 #: Marks that stand for no letter.
 PLAIN_MARKS = "".join(m for m in MARKS if m not in LOOK_ALIKE)
+NONE: frozenset[str] = frozenset()
 DISGUISE = re.compile(r"[0-9@$!|+(€*]")
 STRETCHED = re.compile(r"([^\W\d_])\1\1")
 REPEATED = re.compile(r"([^\W\d_])\1+")
@@ -118,17 +119,20 @@ def readings(word: str) -> set[str]:
 
 
 class Restorer:
-    """Finds the likeliest original of a disguised word."""
+    """Finds the likeliest originals of disguised words, and the features of texts: all, or those
+    among ``wanted``."""
 
-    def __init__(self, triples: np.ndarray, pairs: np.ndarray, known: dict[str, int]):
+    def __init__(self, triples: np.ndarray, pairs: np.ndarray, known: dict[str, int],
+                 wanted: Set[str] | None = None):
+        self.wanted = wanted
         self.triples, self.pairs, self.known = triples, pairs, known
-        self.usual = frozenset(known)
         self.alike: dict[str, list[str]] = {}
         for word in known:
             self.alike.setdefault(REPEATED.sub(r"\1", word), []).append(word)
         self.undoubled = lru_cache(maxsize=100_000)(self._undoubled)
         self.cost = lru_cache(maxsize=100_000)(self._cost)
         self.remembered = lru_cache(maxsize=100_000)(self._restored)
+        self.features_of = lru_cache(maxsize=400_000)(self._features_of)
 
     def _cost(self, before: str, letter: str) -> float:
         codes = np.array([ord(c) for c in before + letter], dtype=np.uint32)
@@ -179,25 +183,53 @@ class Restorer:
             trail = trail[1]
         return "".join(reversed(letters)).strip()
 
+    def meant(self, word: str) -> set[str]:
+        """The words that a written one may stand for."""
+        if word.isalpha() and not REPEATED.search(word):
+            return {word}
+        if word in self.known:
+            words = {word}
+        else:
+            core = word.strip(MARKS)
+            words = {core} if core.isalpha() else set(re.findall(r"[^\W\d_]+", core))
+            if core not in self.known and (DISGUISE.search(word) or STRETCHED.search(word)):
+                words.update(*map(self.restored, readings(word)))
+        return words.union(*map(self.undoubled, words))
+
+    def meant_by_run(self, run: str) -> set[str]:
+        """The words that letters with gaps between them may stand for."""
+        words = self.restored(run)
+        return words.union(*map(self.undoubled, words))
+
     def words(self, text: str | None) -> set[str]:
         """The distinct words of a text, disguised ones restored."""
         text = (text or "").lower()
+        return set().union(*map(self.meant, set(text.split())),
+                           *map(self.meant_by_run, SPACED.findall(text)))
+
+    def _picked(self, words: set[str]) -> frozenset[str]:
+        found = features(words)
+        if self.wanted is None:
+            return frozenset(found)
+        return NONE if self.wanted.isdisjoint(found) else frozenset(found & self.wanted)
+
+    def _features_of(self, word: str) -> frozenset[str]:
+        return self._picked(self.meant(word))
+
+    def features(self, text: str | None) -> set[str]:
+        """The features of the words of a text. Those of a written word are found once and
+        remembered, unless it is very long."""
+        text = (text or "").lower()
         written = set(text.split())
-        words = written & self.usual
-        for word in written - words:
-            core = word.strip(MARKS)
-            words.update([core] if core.isalpha() else re.findall(r"[^\W\d_]+", core))
-            if core not in self.known and (DISGUISE.search(word) or STRETCHED.search(word)):
-                for reading in readings(word):
-                    words.update(self.restored(reading))
-        for run in SPACED.findall(text):
-            words.update(self.restored(run))
-        return words.union(*map(self.undoubled, words))
+        long = {w for w in written if len(w) > REMEMBERED}
+        return set().union(*map(self.features_of, written - long if long else written),
+                           *map(self._features_of, long),
+                           *[self._picked(self.meant_by_run(run)) for run in SPACED.findall(text)])
 
 
 def features(words: set[str]) -> set[str]:
     """Whole words, and the stems that longer words begin with."""
-    return words.union(*[{w[:n] + "-" for w in words if len(w) > n} for n in STEMS])
+    return words.union([w[:n] + "-" for w in words for n in STEMS if len(w) > n])
 
 
 def _fit(rows: list[np.ndarray], labels: np.ndarray, size: int) -> tuple[np.ndarray, float]:
@@ -233,7 +265,7 @@ def learn(docs: DataFrame, labels: DataFrame,
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
                 yield pd.DataFrame({"label": part["label"], "features": [
-                    sorted(features(restorer.words(t))) for t in part["text"]]})
+                    sorted(restorer.features(t)) for t in part["text"]]})
 
     known = scratch_table(sample.mapInPandas(restore, "label int, features array<string>"))
     clean, toxic = (known.filter(F.col("label") == y).count() for y in (0, 1))
@@ -274,10 +306,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
 
     @pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        restorer = Restorer(*counts)
+        restorer = Restorer(*counts, wanted=weights.keys())
         for batch in texts:
-            found = [bias + sum(weights[f] for f in features(restorer.words(t)) & weights.keys())
-                     for t in batch]
+            found = [bias + sum(weights[f] for f in sorted(restorer.features(t))) for t in batch]
             yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(found, dtype=float), -700, 700))))
 
     return score.asNondeterministic()(text)
