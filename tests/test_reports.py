@@ -4,10 +4,12 @@ The values are made up for the tests.
 """
 
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
+from scrubjay.operators import dependencies
 from scrubjay.operators.classify import predict_naive_bayes, train_naive_bayes
 from scrubjay.operators.dependencies import column_dependencies
 from scrubjay.plans import impute_jobs
@@ -31,6 +33,21 @@ def test_dependencies_equal_a_plain_count(spark):
                    for j, b in enumerate(df.columns) if a != b}
 
 
+@pytest.mark.parametrize("many_values", [0, 12])
+def test_dependencies_of_columns_with_many_values(spark, monkeypatch, many_values):
+    """Columns meet by value or inside the tasks; NULL and one frequent value stay spread."""
+    monkeypatch.setattr(dependencies, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(dependencies, "hot_keys", lambda df, key: df.filter(f"{key} = '1'"))
+    rng = random.Random(3)
+    rows = [tuple(rng.choice([None, *map(str, range(kinds))]) for kinds in (2, 9, 20, 200)) for _ in range(300)]
+    rows = [(*row, None if row[1] is None else row[1] + "x") for row in rows]
+    df = spark.createDataFrame(rows, "a string, b string, `c d` string, e string, f string")
+    got = {(r.determinant, r.dependent): tuple(r)[2:]
+           for r in column_dependencies(df, many_values).collect()}
+    assert got == {(a, b): _plain_dependency(rows, i, j) for i, a in enumerate(df.columns)
+                   for j, b in enumerate(df.columns) if a != b}
+
+
 def test_dependencies_hold_in_an_empty_table(spark):
     rows = column_dependencies(spark.createDataFrame([], "a string, b string")).collect()
     assert sorted(tuple(r) for r in rows) == [("a", "b", 0, 0, 0, True), ("b", "a", 0, 0, 0, True)]
