@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubjay.functions import text as tx
-from scrubjay.operators.placement import join_split_hot
+from scrubjay.operators.placement import hot_key_list, hot_keys, join_split_hot
 from scrubjay.plans import defaults as d
 from scrubjay.plans.exports import ShopExports
 from scrubjay.plans.orders import order_repairs
@@ -44,15 +44,30 @@ def sales_of_orders(orders: DataFrame) -> DataFrame:
     return sales.fillna(d.UNKNOWN, ["marketing_channel", "account_creation_method"])
 
 
-def with_id_users(sales: DataFrame) -> DataFrame:
-    """Add ``n_id_users``: how many users have sales under the order id. Only ids with several
-    users are looked up; a sale without an order id shares it with nobody."""
-    shared = (sales.select("order_id", "user_id").distinct().groupBy("order_id")
-              .agg(F.count("user_id").alias("n"), F.count(F.lit(1)).alias("groups"))
-              .filter("groups > 1").select("order_id", "n"))
+def sales_with_id_users(orders: DataFrame) -> DataFrame:
+    """The sales of ``orders`` with ``n_id_users``: how many users have sales under the order id.
+
+    Rows of an order id are brought together once; lines, sales and users are then counted
+    where they are. Very frequent ids and NULL would fill a task: their lines are counted
+    where they are read, and their few numbers of users are joined to the sales.
+    """
+    frequent = hot_key_list(hot_keys(orders, "order_id"), "order_id")
+    spread = F.col("order_id").isNull() | (
+        F.col("order_id").isin(frequent) if frequent else F.lit(False))
+    an_id = Window.partitionBy("order_id")
+    nth_user = F.dense_rank().over(an_id.orderBy(F.col("user_id").asc_nulls_last()))
+    users = F.max(F.when(F.col("user_id").isNotNull(), F.col("n_id_users"))).over(an_id)
+    together = sales_of_orders(orders.filter(~spread).repartition("order_id"))
+    apart = orders.filter(spread)
+    known = (apart.select("order_id", "user_id").distinct().groupBy(F.col("order_id").alias("id"))
+             .agg(F.count("user_id").alias("n_id_users")))
+    # a sale without an order id shares it with nobody
     alone = F.col("user_id").isNotNull().cast("long")
-    return (join_split_hot(sales, shared, "order_id", "left")
-            .withColumn("n_id_users", F.coalesce("n", alone)).drop("n"))
+    together = (together.withColumn("n_id_users", nth_user)
+                .withColumn("n_id_users", F.coalesce(users, F.lit(0)).cast("long")))
+    return together.unionByName(
+        sales_of_orders(apart).join(F.broadcast(known), F.col("order_id") == F.col("id"), "left")
+        .withColumn("n_id_users", F.coalesce("n_id_users", alone)).drop("id"))
 
 
 def consolidate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +75,7 @@ def consolidate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales whose order id has several users."""
     ex = ShopExports(spark, tables_dir)
     base = ex.job_dir("consolidate_orders")
-    counted = with_id_users(scratch_table(sales_of_orders(ex.orders())))
+    counted = sales_with_id_users(ex.orders())
     first = [*SALE_KEY, "n_rows", "n_versions", "n_id_users"]
     sales = write_and_read(counted.select(*first, *[c for c in counted.columns if c not in first]),
                            f"{base}/sales")

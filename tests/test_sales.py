@@ -64,6 +64,16 @@ def test_sales(spark, odd, rows):
         len(users[key[0]]) > 1 for key in expected) > 0
 
 
+def test_sales_of_frequent_order_ids(spark, odd, monkeypatch):
+    """Ids of several users, taken for very frequent ones, give the same sales."""
+    orders = ShopExports(spark, odd).orders()
+    plain = sales.sales_with_id_users(orders)
+    expected = Counter(map(tuple, plain.collect()))
+    shared = plain.filter("n_id_users > 1").select("order_id").distinct().limit(5)
+    monkeypatch.setattr(sales, "hot_keys", lambda df, key: shared)
+    assert Counter(map(tuple, sales.sales_with_id_users(orders).collect())) == expected
+
+
 def test_latest_value_of_a_sale(spark):
     """Rows made up for the test: later, empty and equally late values."""
     day = lambda n: datetime.datetime(2024, 1, n)
