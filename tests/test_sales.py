@@ -64,14 +64,19 @@ def test_sales(spark, odd, rows):
         len(users[key[0]]) > 1 for key in expected) > 0
 
 
-def test_sales_of_frequent_order_ids(spark, odd, monkeypatch):
-    """Ids of several users, taken for very frequent ones, give the same sales."""
-    orders = ShopExports(spark, odd).orders()
-    plain = sales.sales_with_id_users(orders)
-    expected = Counter(map(tuple, plain.collect()))
-    shared = plain.filter("n_id_users > 1").select("order_id").distinct().limit(5)
-    monkeypatch.setattr(sales, "hot_keys", lambda df, key: shared)
-    assert Counter(map(tuple, sales.sales_with_id_users(orders).collect())) == expected
+def test_users_of_frequent_order_ids(spark, monkeypatch):
+    """Rows made up for the test; one id is taken for a very frequent one."""
+    held = [("a", "u"), ("a", "v"), ("a", "v"), ("a", None), ("b", "u"), ("b", "w"), ("b", "x"), ("c", None),
+            ("d", "u"), (None, "u"), (None, "v"), (None, None)]
+    orders = spark.createDataFrame(held, "order_id string, user_id string").select("*", *[
+        F.lit(None).cast("string").alias(c) for c in ORDER_TEXT_COLUMNS if c not in ("order_id", "user_id")],
+        F.lit("2024-01-01 00:00:00").cast("timestamp_ntz").alias("loaded_at"))
+    users = {"a": 2, "b": 3, "c": 0, "d": 1}
+    expected = {(o, u): users.get(o, int(u is not None)) for o, u in held}
+    for frequent in ("none", "a"):
+        monkeypatch.setattr(sales, "hot_keys", lambda df, key: df.filter(F.col(key) == frequent))
+        got = sales.sales_with_id_users(orders).collect()
+        assert {(r.order_id, r.user_id): r.n_id_users for r in got} == expected and len(got) == len(expected)
 
 
 def test_latest_value_of_a_sale(spark):
