@@ -24,5 +24,7 @@ def one_edit_apart(a: Column, b: Column) -> Column:
     swapped = F.exists(F.sequence(F.lit(1), F.length(a) - 1), lambda i: F.concat(
         F.substring(a, F.lit(1), i - 1), F.substring(a, i + 1, F.lit(1)),
         F.substring(a, i, F.lit(1)), F.substring(a, i + 2, F.length(a))) == b)
-    return (F.levenshtein(a, b) <= 1) | F.when(
-        (F.length(a) == F.length(b)) & (F.length(a) > 1), swapped).otherwise(False)
+    # two swapped neighbours count as two replaced characters
+    apart = F.levenshtein(a, b)
+    return (apart <= 1) | F.when(
+        (apart == 2) & (F.length(a) == F.length(b)), swapped).otherwise(False)

@@ -69,13 +69,16 @@ def title_case(c: ColumnOrName) -> Column:
     character that follows a character which is neither a letter nor a digit.
 
     Spark's ``initcap`` only starts words after white space; this variant also
-    starts them after hyphens and apostrophes (``Anna-Lena O'Neil``).
+    starts them after hyphens and apostrophes (``Anna-Lena O'Neil``). Where a value
+    holds nothing but ASCII letters, digits and spaces, both agree and ``initcap``
+    is used, as it is several times faster.
     """
-    pieces = F.split(F.lower(_col(c)), r"(?<=[^\p{L}\p{N}])")
+    c = _col(c)
+    pieces = F.split(F.lower(c), r"(?<=[^\p{L}\p{N}])")
     capped = F.transform(
         pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30))
     )
-    return F.array_join(capped, "")
+    return F.when(c.rlike(r"\A[A-Za-z0-9 ]*\z"), F.initcap(c)).otherwise(F.array_join(capped, ""))
 
 
 def clean_name(c: ColumnOrName) -> Column:
@@ -92,8 +95,7 @@ def extract_street(c: ColumnOrName) -> Column:
     into one.
     """
     x = F.translate(_col(c), ",", " ")
-    head = F.regexp_extract(x, r"(?s)\A(.*[0-9][A-Za-z]?)", 1)
-    street = F.when(x.rlike("[0-9]"), head).otherwise(x)
+    street = F.regexp_extract(x, r"(?s)\A(.*[0-9][A-Za-z]?|[^0-9]*\z)", 1)
     return F.replace(title_case(street), F.lit("  "), F.lit(" "))
 
 

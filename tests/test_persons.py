@@ -95,6 +95,25 @@ def test_pairs_match_a_plain_reading(spark, odd, pairs):
     assert {(r.user_id_a, r.user_id_b): (r.by_contact, r.by_person) for r in found} == pairs
 
 
+def test_many_records_of_one_value(spark):
+    """More people share a phone than are compared directly; made up for the test."""
+    names = ["anna bell", "anna bel", "nana bell", *[f"{c * 6} {i}{i}{i}" for i, c in enumerate("qwertzuiopsdfghjkl")]]
+    rows = [(f"u{i:02}", name, None, "12345678", None, f"19{60 + i}-01-01") for i, name in enumerate(names)]
+    rows.append(("v", "someone else", None, "12345678", None, "1975-01-01"))
+    records = spark.createDataFrame(rows, "user_id string, name string, email string, phone_end string, "
+                                    "city string, birth_date string").withColumn("birth_date", F.col("birth_date").cast("date"))
+    assert len(rows) > persons.FEW_RECORDS
+    assert {tuple(r) for r in persons.account_pairs(records).collect()} == {
+        ("u00", "u01", True, False), ("u00", "u02", True, False), ("u15", "v", True, False)}
+
+
+def test_values_are_cleaned_once(spark, odd):
+    """Every later step reads written values instead of cleaning the raw ones again."""
+    records = persons.customer_records(ShopExports(spark, odd))
+    plan = records.select("name", "email", "phone_end", "city")._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan and "initcap" not in plan
+
+
 def test_merged_persons(spark, odd, people, pairs):
     person = {p["user_id"]: p["user_id"] for p in people}
     changed = True
