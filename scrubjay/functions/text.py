@@ -132,7 +132,7 @@ def repair_email(
 def normalize_phone(c: ColumnOrName, min_len: int = 8) -> Column:
     """Keep ASCII digits and ``+``; a leading ``00`` becomes ``+``; NULL when
     the result has fewer than ``min_len`` characters."""
-    digits = F.regexp_replace(_col(c), "[^0-9+]", "")
+    digits = F.regexp_replace(_col(c), "[^0-9+]+", "")
     prefixed = F.regexp_replace(digits, r"\A00", "+")
     return F.when(F.length(prefixed) >= min_len, prefixed)
 

@@ -40,7 +40,7 @@ def _born() -> Column:
 
 def _phone_end() -> Column:
     """The last digits of a phone number without its extension; NULL if there are fewer."""
-    digits = F.regexp_replace(F.regexp_replace("phone_number", "(?s)[xX].*", ""), "[^0-9]", "")
+    digits = F.regexp_replace(F.regexp_replace("phone_number", "(?s)[xX].*", ""), "[^0-9]+", "")
     return F.when(F.length(digits) >= PHONE_DIGITS, F.right(digits, F.lit(PHONE_DIGITS)))
 
 

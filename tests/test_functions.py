@@ -161,3 +161,16 @@ def test_canonicalize_prefix(spark, raw, want):
         return tx.canonicalize_prefix(c, d.MISSPELT_PREFIX, d.CANONICAL_MONITOR)
 
     assert one(spark, raw, f) == want
+
+
+@pytest.mark.parametrize("parse", [dt.parse_day_first, dt.parse_month_first])
+def test_dates_are_matched_once(spark, parse):
+    """A cleaning run reads each date several times, so a date costs one match and a cast."""
+    plan = spark.range(1).select(parse(F.col("id").cast("string")).alias("day"))._jdf.queryExecution().analyzed().toString()
+    assert plan.lower().count("regexp_replace") == 1 and "rlike" not in plan.lower()
+    assert "timestamp" not in plan.lower()
+
+
+@pytest.mark.parametrize("raw", ["2021-03-04", "1.2.2020 ", "1.2.2020\n", "31.04.2021", "1.2.20", "\n", ""])
+def test_other_text_is_no_day_first_date(spark, raw):
+    assert one(spark, raw, dt.parse_day_first) is None
