incremental_clean_orders: read the export once per batch

Symptom: Each batch read the whole export five times: twice for frequent ids, twice to clean, once to count ids; and each shuffled the ids of all earlier batches.
Evidence: For 282,971 orders in eight batches it read 12.6 million rows and took 1,680 CPU seconds a GB; the bound on loaded_at does not let the scan skip anything.
Fix: A batch is copied out once and cleaned from the copy. Frequent ids are looked for once a run, and a small batch picks its ids from the history before the shuffle.
Effect: at 1 GB of input CPU 1183 -> 1252 s, shuffle 4.00 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 22.88 -> 10.44 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5750 -> 5991 s, shuffle 23.53 -> 21.43 GB, spill 3.47 -> 2.27 GB, read 137.24 -> 62.63 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 1040 -> 839 MB; with hot keys, at 1 GB of input CPU 1324 -> 1260 s, shuffle 3.96 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 22.55 -> 10.21 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -34,14 +34,15 @@ def spread_ordered(df: DataFrame, key: str, order: Sequence[Column]) -> DataFram
 
 
 def number_within_key(df: DataFrame, key: str, order_by: Sequence[Column | str],
-                      out: str = "_rn", hot: DataFrame | None = None) -> DataFrame:
+                      out: str = "_rn", hot: DataFrame | list | None = None) -> DataFrame:
     """Add ``out`` = 1, 2, ... within each value of ``key`` in ``order_by`` order.
 
-    ``hot`` lists keys to number over several tasks (by default found with
-    :func:`hot_keys`); all other keys use a window partitioned by the key.
+    ``hot`` lists keys to number over several tasks, as a frame or as a list (by
+    default found with :func:`hot_keys`); all other keys use a window partitioned by
+    the key.
     """
     order = _order_cols(order_by)
-    keys = hot_key_list(hot_keys(df, key) if hot is None else hot, key)
+    keys = hot if isinstance(hot, list) else hot_key_list(hot_keys(df, key) if hot is None else hot, key)
     if not keys:
         return df.withColumn(out, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
     is_hot = F.col(key).isin(keys)
@@ -144,7 +145,7 @@ def surplus_duplicates(df: DataFrame, keys: Sequence[str], order_col: str,
 
 def mark_duplicate_ids(df: DataFrame, col: str, order_by: Sequence[Column | str],
                        out: str | None = None, suffix: str = "_DUP",
-                       offset: str | None = None) -> DataFrame:
+                       offset: str | None = None, hot: list | None = None) -> DataFrame:
     """Make repeated ids unique without dropping rows.
 
     Rows sharing a non-blank id are numbered in ``order_by`` order:
@@ -153,13 +154,14 @@ def mark_duplicate_ids(df: DataFrame, col: str, order_by: Sequence[Column | str]
     one id holding a huge share of the rows is numbered over many tasks.
     ``offset`` names a column holding how many
     rows of the same id were numbered before (for instance in earlier
-    batches); numbering then continues after them. Blank ids are left as
+    batches); numbering then continues after them. ``hot`` lists the ids known to
+    hold very many rows, if they have been looked for. Blank ids are left as
     they are and skip the window. A suffixed id can still clash with a real
     id; the key check reports that.
     """
     out = out or f"{col}_clean"
     blank = tx.is_blank(col)
-    keyed = number_within_key(df.filter(~blank), col, order_by, "_rn")
+    keyed = number_within_key(df.filter(~blank), col, order_by, "_rn", hot)
     if offset is not None:
         keyed = keyed.withColumn("_rn", F.col("_rn") + F.coalesce(F.col(offset), F.lit(0)))
     marked = keyed.withColumn(

@@ -71,7 +71,8 @@ def order_repairs(prefix: str = d.MISSPELT_PREFIX, canonical: str = d.CANONICAL_
 def build_clean_orders(orders: DataFrame, prefix: str = d.MISSPELT_PREFIX,
                        canonical: str = d.CANONICAL_MONITOR, scale: int = d.PRICE_SCALE,
                        fill: str = d.UNKNOWN, carry: Sequence[str] = (),
-                       tiebreak: str | None = None, offset: str | None = None) -> DataFrame:
+                       tiebreak: str | None = None, offset: str | None = None,
+                       hot: list | None = None) -> DataFrame:
     """The cleaned order table: one row per raw row.
 
     Repeated non-blank ids are suffixed in ``loaded_at`` order (``_DUP``,
@@ -81,7 +82,8 @@ def build_clean_orders(orders: DataFrame, prefix: str = d.MISSPELT_PREFIX,
     column (such as a landed row id) that orders rows with equal
     ``loaded_at``, making the suffixes repeatable. ``carry`` lists input
     columns passed through to the output; ``offset`` names an input column
-    with the number of earlier occurrences of each id (see
+    with the number of earlier occurrences of each id, and ``hot`` lists ids
+    with very many rows (see
     :func:`scrubjay.operators.duplicates.mark_duplicate_ids`).
     """
     extra = [tiebreak] if tiebreak else []
@@ -93,7 +95,8 @@ def build_clean_orders(orders: DataFrame, prefix: str = d.MISSPELT_PREFIX,
     # rows equal on every ordering column are identical in the output, so the
     # suffixes they receive are interchangeable and the result is repeatable
     order = [F.col("loaded_at"), *[F.col(c) for c in extra], *[F.col(c) for c in TIE_COLUMNS]]
-    marked = mark_duplicate_ids(repaired, "order_id", order, out="order_id_clean", offset=offset)
+    marked = mark_duplicate_ids(repaired, "order_id", order, out="order_id_clean", offset=offset,
+                                hot=hot)
     cols = [F.col(c) for c in CLEAN_ORDER_COLUMNS[:-1]]
     cols.append(days_between(F.col("purchase_ts_clean"), F.col("ship_ts_clean"))
                 .alias("days_to_ship"))

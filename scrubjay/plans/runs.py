@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.functions import text as tx
-from scrubjay.operators.placement import join_split_hot
+from scrubjay.operators.placement import fits_broadcast, hot_key_list, hot_keys, join_split_hot
 from scrubjay.operators.rules import union_all
 from scrubjay.plans import quality
 from scrubjay.plans.customers import build_clean_customers
@@ -160,8 +160,7 @@ _MOMENT = "%Y%m%dT%H%M%S%f"
 
 
 def _landed(after: _dt.datetime | None, until: _dt.datetime | None = None) -> Column:
-    """Rows landed after one moment and up to another, as plain bounds on the column
-    that reach the scan."""
+    """Rows landed after one moment and up to another."""
     def at(moment: _dt.datetime) -> Column:
         return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
@@ -192,9 +191,15 @@ def incremental_clean_orders(spark: SparkSession, tables_dir: str, batch_days: i
         newest = raw.filter(_landed(ends[-2] if len(ends) > 1 else None, ends[-1]))
         if newest.count() != spark.read.parquet(f"{done[ends[-1]]}/rows").count():
             pending.insert(0, ends.pop())
-    for until in pending[:max_batches]:
-        rows = raw.filter(_landed(ends[-1] if ends else None, until))
-        done[until] = _clean_batch(spark, rows, until, state, [done[e] for e in ends])
+    pending = pending[:max_batches]
+    if pending:
+        backlog = raw.filter(_landed(ends[-1] if ends else None, pending[-1]))
+        hot = hot_key_list(hot_keys(backlog, "order_id"), "order_id") or []
+    for until in pending:
+        # cleaning reads a batch several times, the whole export only once
+        rows, scratch = storage.scratch_write(raw.filter(_landed(ends[-1] if ends else None, until)))
+        done[until] = _clean_batch(spark, rows, until, state, [done[e] for e in ends], hot)
+        storage.drop_scratch(spark, scratch)
         ends.append(until)
     if not done:
         return spark.createDataFrame([], build_clean_orders(raw).schema)
@@ -213,18 +218,22 @@ def _committed_batches(spark: SparkSession, state: str) -> dict[_dt.datetime, st
 
 
 def _clean_batch(spark: SparkSession, rows: DataFrame, until: _dt.datetime, state: str,
-                 earlier: list[str]) -> str:
-    """Clean and commit one batch; returns its folder."""
+                 earlier: list[str], hot: list) -> str:
+    """Clean and commit one batch; returns its folder. ``hot`` lists ids with very many rows."""
+    stamp = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+    folder = f"{state}/attempts/{stamp}"
     counts = (rows.filter(~tx.is_blank("order_id")).groupBy("order_id")
               .agg(F.count(F.lit(1)).alias("n")))
+    counts.write.mode("errorifexists").parquet(f"{folder}/ids")
     if earlier:
-        prior = (spark.read.parquet(*[f"{folder}/ids" for folder in earlier])
-                 .groupBy("order_id").agg(F.sum("n").alias("_prior")))
-        rows = join_split_hot(rows, prior, "order_id", "left")
-    cleaned = build_clean_orders(rows, offset="_prior" if earlier else None)
-    stamp = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
-    folder = f"{state}/attempts/{stamp}"
+        prior = spark.read.parquet(*[f"{path}/ids" for path in earlier])
+        ids = spark.read.parquet(f"{folder}/ids").select("order_id")
+        if fits_broadcast(ids):
+            # a small batch picks its ids from the long history before that is shuffled
+            prior = prior.join(F.broadcast(ids), "order_id", "left_semi")
+        prior = prior.groupBy("order_id").agg(F.sum("n").alias("_prior"))
+        rows = join_split_hot(rows, prior, "order_id", "left", hot)
+    cleaned = build_clean_orders(rows, offset="_prior" if earlier else None, hot=hot)
     cleaned.write.mode("errorifexists").parquet(f"{folder}/rows")
-    counts.write.mode("errorifexists").parquet(f"{folder}/ids")
     storage.mark(spark, f"{state}/progress", f"{_UNTIL}{until.strftime(_MOMENT)}-{stamp}")
     return folder

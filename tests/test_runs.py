@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scrubjay.plans import order_jobs, runs
 from scrubjay.plans.orders import CLEAN_ORDER_COLUMNS, build_clean_orders
 from scrubjay.plans.exports import ShopExports
+from scrubjay.sources.tables import ORDER_TEXT_COLUMNS
 from scrubjay.streaming import jobs as stream_jobs
 from tests.compare import rows_of_spark
 
@@ -93,6 +94,40 @@ def test_incremental_cleans_only_what_landed_since(spark, sf0001, fresh_work, tm
     assert again.count() == orders.count() + 1
 
 
+def test_incremental_batches_read_only_their_own_rows(spark, sf0001, fresh_work, monkeypatch):
+    read, clean = [], runs.build_clean_orders
+
+    def watched(rows, **options):
+        read.append(rows)
+        assert not [file for file in rows.inputFiles() if "shop_orders.parquet" in file]
+        return clean(rows, **options)
+
+    monkeypatch.setattr(runs, "build_clean_orders", watched)
+    got = runs.incremental_clean_orders(spark, sf0001, batch_days=700)
+    assert len(read) > 2
+    assert rows_of_spark(got) == rows_of_spark(clean(ShopExports(spark, sf0001).orders()))
+
+
+@pytest.mark.parametrize("largest", [0, 1000])
+def test_incremental_takes_up_rows_inside_and_after_the_newest_batch(
+        spark, fresh_work, tmp_path, monkeypatch, largest):
+    """The rows are made up; ids come again in later batches, some are blank."""
+    monkeypatch.setattr(runs, "fits_broadcast", lambda ids: ids.count() <= largest)
+
+    def land(*days_and_ids):
+        rows = [(f"u{k}", i, f"2024-01-{day:02d} 00:00:00") for k, (day, i) in enumerate(days_and_ids)]
+        df = spark.createDataFrame(rows, "user_id string, order_id string, loaded_at string")
+        _write_orders(df.withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz")).select(
+            *[c if c in df.columns else F.lit(None).cast("string").alias(c) for c in ORDER_TEXT_COLUMNS],
+            "loaded_at"), tmp_path)
+
+    land((1, "a"), (2, "b"), (3, "a"), (11, "a"), (12, " "), (14, "c"))
+    assert runs.incremental_clean_orders(spark, str(tmp_path), batch_days=10).count() == 6
+    land((13, "a"), (13, "b"), (15, "a"), (15, ""), (28, "c"), (29, "b"))
+    got = runs.incremental_clean_orders(spark, str(tmp_path), batch_days=10)
+    assert rows_of_spark(got) == rows_of_spark(build_clean_orders(ShopExports(spark, str(tmp_path)).orders()))
+
+
 def test_incremental_stop_inside_batch_leaves_nothing_visible(spark, sf0001, fresh_work):
     first = runs.incremental_clean_orders(spark, sf0001, batch_days=365, max_batches=1)
     n_first = first.count()
